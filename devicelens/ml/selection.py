@@ -32,16 +32,18 @@ def anova_f_long(values: DataFrame, classes: DataFrame, feature_col: str, value_
         F.sum(F.col(value_col).cast("decimal(20,0)")).alias("s1"),
         F.sum((F.col(value_col) * F.col(value_col)).cast("decimal(30,0)")).alias("s2"))
     per_class = sums.join(sized_broadcast(n_g), label_col, "inner").select(
-        feature_col, "n_g", F.col("s1").cast("double").alias("s1d"),
+        feature_col, "s1", "n_g",
+        ((F.col("s1") * F.col("s1")).cast("decimal(38,12)") / F.col("n_g")).cast("decimal(38,12)").alias("sq"),
         (F.col("n_g").cast("decimal(20,0)") * F.col("s2") - F.col("s1") * F.col("s1")).alias("num"))
+    # decimal sums are exact, so the score does not depend on the order rows are added in
     agg = per_class.groupBy(feature_col).agg(
-        F.sum("s1d").alias("t1"),
-        F.sum(F.col("s1d") * F.col("s1d") / F.col("n_g")).alias("b1"),
-        F.sum(F.col("num").cast("double") / F.col("n_g")).alias("within"),
+        F.sum("s1").alias("t1"),
+        F.sum("sq").alias("b1"),
+        F.sum((F.col("num").cast("decimal(38,12)") / F.col("n_g")).cast("decimal(38,12)")).alias("within"),
         F.max((F.col("num") != 0).cast("int")).alias("has_within"))
-    between = F.col("b1") - F.col("t1") * F.col("t1") / N
+    between = F.col("b1").cast("double") - F.col("t1").cast("double") * F.col("t1").cast("double") / N
     return agg.where(F.col("has_within") == 1).select(
-        feature_col, ((between / (G - 1)) / (F.col("within") / (N - G))).alias("f_score"))
+        feature_col, ((between / (G - 1)) / (F.col("within").cast("double") / (N - G))).alias("f_score"))
 
 
 def top_k(scored: DataFrame, score_col: str, key_col: str, k: int, rank_col: str = "rank") -> DataFrame:
