@@ -2,50 +2,82 @@
 
 A window ``row_number() OVER (PARTITION BY g ORDER BY o)`` sends every row of
 a group to a single task, so one class holding a third of the devices would
-be ranked by one core.  Here the rows are range-partitioned on (g, o) and
-sorted within each partition; a row's rank is its position inside its
-partition plus the number of rows of the same group in earlier partitions.
-Only one (partition, group) summary row per block travels, and those blocks
-are few: at most (partitions) x (groups per partition).
+be ranked by one core.  Here the (g, o) key space is cut into ordered blocks
+at boundaries sampled once on the driver; each row's block is a pure
+function of its key, so recomputing any task gives the same answer.  Rows
+are ranked by a window inside their block (a block is a bounded slice of a
+group), and each block's offset is the number of rows of the same group in
+earlier blocks, from a small per-block count table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from devicelens.operators.joins import sized_broadcast
 
+ROWS_PER_BLOCK = 1_000_000
+
+
+def _boundaries(df: DataFrame, keys: Sequence[str], blocks: int, total: int) -> list:
+    """About ``blocks - 1`` sorted key values that cut the table into equal blocks."""
+    if blocks <= 1 or total == 0:
+        return []
+    fraction = min(1.0, 50.0 * blocks / total)
+    sample = df.select(F.struct(*[F.col(k) for k in keys]).alias("k")).sample(fraction=fraction, seed=17) \
+        .orderBy("k").collect()
+    if not sample:
+        return []
+    step = len(sample) / blocks
+    picks = [sample[int(step * i)][0] for i in range(1, blocks) if int(step * i) < len(sample)]
+    out = []
+    for p in picks:
+        if not out or p != out[-1]:
+            out.append(p)
+    return out
+
+
+def _literal(value) -> F.Column:
+    """A literal column for a sampled key value; struct values become struct literals."""
+    if isinstance(value, Row):
+        return F.struct(*[_literal(v).alias(n) for n, v in zip(value.__fields__, value)])
+    return F.lit(value)
+
+
+def _block_expr(keys: Sequence[str], bounds: list) -> F.Column:
+    key = F.struct(*[F.col(k) for k in keys])
+    if not bounds:
+        return F.lit(0)
+    lits = [F.struct(*[_literal(v).alias(k) for k, v in zip(keys, b)]) for b in bounds]
+    return sum((key > b).cast("int") for b in lits)
+
 
 def rank_within_groups(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
                        rank_col: str = "rank", count_col: str | None = None,
-                       num_partitions: int | None = None) -> DataFrame:
+                       rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
     """Add a 1-based ``rank_col`` by ``order_cols`` inside each group.
 
-    ``order_cols`` must be unique within a group for the rank to be
-    deterministic.  With ``count_col`` the group size is added as well.
-    An empty ``group_cols`` ranks the whole table.
+    ``order_cols`` must be unique within a group.  With ``count_col`` the
+    group size is added too.  An empty ``group_cols`` ranks the whole table.
     """
     group_cols = list(group_cols)
     keys = group_cols + list(order_cols)
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tagged = (df.repartitionByRange(n, *keys)
-                .sortWithinPartitions(*keys)
-                .withColumn("_mid", F.monotonically_increasing_id())
-                .withColumn("_pid", F.shiftright(F.col("_mid"), 33)))
-    blocks = tagged.groupBy("_pid", *group_cols).agg(F.min("_mid").alias("_first"),
-                                                     F.count(F.lit(1)).alias("_blk_n"))
-    before = Window.partitionBy(*group_cols).orderBy("_pid")
-    blocks = blocks.withColumn("_offset", F.sum("_blk_n").over(before) - F.col("_blk_n"))
+    total = df.count()
+    blocks = max(1, -(-total // rows_per_block))
+    bounds = _boundaries(df, keys, blocks, total)
+    tagged = df.withColumn("_blk", _block_expr(keys, bounds))
+    counts = tagged.groupBy(*group_cols, "_blk").agg(F.count(F.lit(1)).alias("_blk_n"))
+    before = Window.partitionBy(*group_cols).orderBy("_blk")
+    counts = counts.withColumn("_offset", F.sum("_blk_n").over(before) - F.col("_blk_n"))
     if count_col:
-        blocks = blocks.withColumn(count_col, F.sum("_blk_n").over(Window.partitionBy(*group_cols)))
-    blocks = blocks.drop("_blk_n")
-    out = tagged.join(sized_broadcast(blocks), ["_pid", *group_cols], "inner")
-    out = out.withColumn(rank_col, F.col("_mid") - F.col("_first") + F.col("_offset") + F.lit(1))
-    return out.drop("_mid", "_pid", "_first", "_offset")
+        counts = counts.withColumn(count_col, F.sum("_blk_n").over(Window.partitionBy(*group_cols)))
+    counts = counts.drop("_blk_n")
+    local = F.row_number().over(Window.partitionBy(*group_cols, "_blk").orderBy(*order_cols))
+    out = tagged.withColumn("_local", local).join(sized_broadcast(counts), [*group_cols, "_blk"], "inner")
+    return out.withColumn(rank_col, F.col("_local") + F.col("_offset")).drop("_blk", "_local", "_offset")
 
 
 def dense_codes(values: DataFrame, value_col: str, code_col: str = "code") -> DataFrame:

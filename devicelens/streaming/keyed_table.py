@@ -1,0 +1,63 @@
+"""A Parquet table keyed by columns and updated in place by key.
+
+Rows are spread over ``buckets`` partitions by a hash of the key.  An upsert
+rewrites only the buckets its keys fall in (dynamic partition overwrite):
+the touched buckets are read, rows whose key is updated are replaced, and
+the new bucket contents are written back.  The merged rows are checkpointed
+to the shared folder first, so the write never reads the files it replaces.
+
+Upserts carry absolute values (a key's full new row), so applying the same
+update twice leaves the table unchanged: a micro-batch replayed after a
+failure is harmless.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from devicelens.session import ensure_checkpoint_dir
+
+BUCKET = "_bucket"
+
+
+class KeyedTable:
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], buckets: int = 16):
+        self.spark, self.path, self.keys, self.buckets = spark, path, list(keys), buckets
+
+    def _bucket(self) -> F.Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+
+    def exists(self) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(self.path)
+        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return fs.exists(p)
+
+    def read(self) -> DataFrame:
+        return self.spark.read.parquet(self.path).drop(BUCKET)
+
+    def read_buckets(self, buckets: Sequence[int]) -> DataFrame:
+        return self.spark.read.parquet(self.path).where(F.col(BUCKET).isin(list(buckets)))
+
+    def buckets_of(self, keys: DataFrame) -> list[int]:
+        """Bucket numbers the given keys fall in (at most ``buckets`` values)."""
+        return [r[0] for r in keys.select(self._bucket().alias(BUCKET)).distinct().collect()]
+
+    def upsert(self, updates: DataFrame) -> None:
+        """Insert new keys and replace the rows of existing ones."""
+        ensure_checkpoint_dir(self.spark)
+        updates = updates.withColumn(BUCKET, self._bucket())
+        touched = self.buckets_of(updates.select(*self.keys))
+        if not touched:
+            return
+        if self.exists():
+            old = self.read_buckets(touched)
+            merged = old.join(updates.select(*self.keys), self.keys, "left_anti").unionByName(updates)
+        else:
+            merged = updates
+        merged = merged.checkpoint()
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BUCKET).parquet(self.path))
