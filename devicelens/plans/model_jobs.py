@@ -395,3 +395,44 @@ def usage_pca(spark: SparkSession, root: str) -> DataFrame:
     train_ids = t.train_devices().select("device_id")
     pca = CenteredPCA().fit(usage.join(train_ids, "device_id", "left_semi"), USAGE_COLS)
     return pca.transform(usage).select("device_id", *pca.output_cols())
+
+
+def svm_forest_submission(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Fill gaps with -1, join column branches, keep features an SVM or a forest rates, combine by logistic regression.
+
+    Features per listed device: brand code and model code (device_model
+    alone, vocabularies over all first brand rows) and event count.  The
+    branches (brand, model) and (brand) are concatenated with weight 1; a
+    one-vs-rest linear SVM and a 10-tree forest each keep the features whose
+    importance is at least their mean, and the concatenated selections feed a
+    normalised one-vs-rest logistic regression fitted once on all train devices.
+    The submission is written as gzip-compressed CSV.
+    """
+    from pyspark.ml.feature import VectorAssembler
+
+    t = Tables(spark, root)
+    data, classes = training_frame(t, with_events=True)
+    K = len(classes)
+    first = first_brand_rows(t.phone_brands(ordered=True))
+    enc = BrandModelEncoder(combine=False).fit(first)
+
+    def features(df):
+        coded = enc.transform(df).fillna(-1, subset=["brand_code", "model_code", "event_count"])
+        return coded.select("*", F.col("brand_code").alias("brand_code_2"))
+
+    branch_cols = ["brand_code", "model_code", "brand_code_2"]
+    train = features(data)
+    va = VectorAssembler(inputCols=branch_cols, outputCol="x_all")
+    svm = OneVsRestLinearSVM(C=1.0).fit(va.transform(train), "x_all", K)
+    rf = RandomForest(num_trees=10).fit(train, branch_cols)
+    keep = [branch_cols[i] for i in keep_important(svm.feature_importances)] + \
+           [branch_cols[i] for i in keep_important(rf.feature_importances)]
+    names = [f"_sel{i}" for i in range(len(keep))]
+    select = lambda df: df.select("*", *[F.col(c).alias(n) for c, n in zip(keep, names)])
+    va_sel = VectorAssembler(inputCols=names, outputCol="x")
+    lr = OneVsRestLogistic(C=1.0).fit(va_sel.transform(select(train)), "x", K)
+    devices = _template_devices(t)
+    events = U.events_per_device(t.device_events()).withColumnRenamed("events", "event_count")
+    devices = append_feature_block(devices, events, "device_id")
+    scored = lr.transform(va_sel.transform(select(features(devices))))
+    return _submission(spark, root, probs_to_columns(scored, classes), classes, out_dir, compression="gzip")
