@@ -12,5 +12,5 @@ f AS (SELECT label_id,
              / (sum(num / n_g) / (max(n.N) - max(n.G))) AS f_score,
              max(CASE WHEN num <> 0 THEN 1 ELSE 0 END) AS has_within
       FROM per, n GROUP BY label_id)
-SELECT CAST(row_number() OVER (ORDER BY f_score DESC, label_id) AS INTEGER) AS rank, label_id, f_score
-FROM f WHERE has_within = 1 ORDER BY f_score DESC, label_id LIMIT 10
+SELECT CAST(row_number() OVER (ORDER BY round(f_score, 9) DESC, label_id) AS INTEGER) AS rank, label_id, f_score
+FROM f WHERE has_within = 1 ORDER BY round(f_score, 9) DESC, label_id LIMIT 10
