@@ -38,6 +38,7 @@ from pyspark.sql import types as T
 from devicelens.session import ensure_checkpoint_dir
 
 EPS = 1e-15
+ROWS_PER_PARTITION = 200_000
 
 
 @dataclass
@@ -231,9 +232,11 @@ class MulticlassBoostedTrees:
                                            for k in range(K)])
         data = data.selectExpr(*bins, *[f"_w{k}" for k in range(K)],
                                " + ".join(f"_w{k}" for k in range(K)) + " AS _W")
-        totals = data.agg(*[F.sum(f"_w{k}") for k in range(K)]).first()
-        n = float(sum(totals))
-        prior = [max(t / n, EPS) for t in totals]
+        totals = data.agg(*[F.sum(f"_w{k}") for k in range(K)], F.count(F.lit(1))).first()
+        n = float(sum(totals[:K]))
+        # one partition per ROWS_PER_PARTITION collapsed rows: few tasks when small, spread when large
+        data = data.repartition(max(1, -(-int(totals[K]) // ROWS_PER_PARTITION)))
+        prior = [max(t / n, EPS) for t in totals[:K]]
         init = [math.log(p) for p in prior]
         data = self._with_gradients(data.selectExpr(*bins, *[f"_w{k}" for k in range(K)], "_W",
                                                     *[f"CAST({init[k]!r} AS DOUBLE) AS _s{k}" for k in range(K)]),
