@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -90,26 +91,44 @@ def join_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.n
             labels = jumped
 
 
+@contextmanager
+def without_inferred_constraints(spark: SparkSession) -> Iterator[None]:
+    """For loops of joins: a checkpoint keeps what Spark inferred about its columns, which multiplies each round."""
+    name = "spark.sql.constraintPropagation.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
     """(node, root) for every node of the links (a, b), both long; root is the smallest node reachable.
 
-    Each round hooks every remaining node to its smallest neighbour, follows the hooks twice and keeps the
-    links between different roots. Only aggregates and joins run, so a hub with any number of links is
+    Each round hooks every remaining node to its smallest neighbour, follows the hooks to their end and keeps
+    the links between different ends, at most half as many nodes. Only aggregates and joins run, so a hub with any number of links is
     never gathered.
     """
-    ordered = lambda df: df.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")) \
-        .where("a < b").distinct()
-    links = cut(ordered(links))
+    with without_inferred_constraints(spark):
+        return _components(spark, links)
+
+
+def _components(spark: SparkSession, links: DataFrame) -> DataFrame:
     both = lambda df: df.select("a", "b").union(df.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    ordered = lambda df: both(df).where("a < b").distinct()
+    links = cut(ordered(links))
     roots = None
     while not links.isEmpty():
-        hooks = both(links).groupBy("a").agg(F.min("b").alias("b")) \
-            .select(F.col("a").alias("node"), F.least("a", "b").alias("root"))
-        for _ in range(2):
-            hooks = cut(hooks)
+        itself = both(links).select("a", F.col("a").alias("b"))
+        hooks = both(links).union(itself).groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root"))
+        moved = True
+        while moved:  # each turn doubles the distance a node looks ahead
             onward = hooks.select(F.col("node").alias("root"), F.col("root").alias("_onward"))
-            hooks = hooks.join(onward, "root").select("node", F.col("_onward").alias("root"))
-        hooks = cut(hooks)
+            ahead = cut(hooks.join(onward, "root").select("node", F.col("_onward").alias("root"),
+                                                          (F.col("_onward") != F.col("root")).alias("_moved")))
+            moved = not ahead.where("_moved").isEmpty()
+            hooks = ahead.drop("_moved")
         to = hooks.select(F.col("node").alias("_from"), F.col("root").alias("_to"))
         if roots is None:
             roots = hooks

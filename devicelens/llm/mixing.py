@@ -48,7 +48,7 @@ def draw_shards(slots: np.ndarray, per_shard: int, seed: int) -> np.ndarray:
             got += np.minimum(rng.multinomial(short, rest / rest.sum()), rest)
         out.append(got)
         left -= got
-    return np.array(out, np.int64).reshape(-1, len(slots))
+    return np.array(out, np.int64).reshape(len(out), len(slots))
 
 
 def permuted(index: np.ndarray, size: int, key: np.ndarray) -> np.ndarray:

@@ -119,27 +119,32 @@ def fingerprint_links(distinct: DataFrame, max_bits: int, subtree: int = SUBTREE
               .collect()} if count > 2 * subtree else {}
 
     def deal(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """For each subtree pair, the values that these rows add to one of its sides, packed in one row."""
+        count_of = lambda prefixes: pd.Series(prefixes).map(blocks).fillna(1).to_numpy(np.int64) \
+            if blocks else np.ones_like(prefixes)
         for frame in frames:
-            values = reordered(frame["fingerprint"].to_numpy(np.int64).view(np.uint64), order)
+            values = np.sort(reordered(frame["fingerprint"].to_numpy(np.int64).view(np.uint64), order))
             own = (values >> np.uint64(64 - depth)).astype(np.int64) if depth else np.zeros(len(values), np.int64)
-            parts = pd.Series(own).map(blocks).fillna(1).to_numpy(np.int64) if blocks else np.ones_like(own)
-            block = (values * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)).astype(np.int64) % parts
+            block = (values * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)).astype(np.int64) % count_of(own)
+            at = np.lexsort((block, own))
+            own, block, values = own[at], block[at], values[at]
+            first = np.flatnonzero(np.diff(own, prepend=-1).astype(bool) | np.diff(block, prepend=-1).astype(bool))
+            packed = np.array([part.tobytes() for part in np.split(values, first[1:])], object)
+            own, block = own[first], block[first]
             for mask in masks:
-                other = own ^ mask
-                theirs = pd.Series(other).map(blocks).fillna(1).to_numpy(np.int64) if blocks else np.ones_like(own)
+                theirs = count_of(own ^ mask)
                 for k in range(int(theirs.max(initial=0))):
                     at = theirs > k
-                    mine, far = np.stack([own, block])[:, at], np.stack([other, np.full_like(own, k)])[:, at]
+                    mine, far = np.stack([own, block])[:, at], np.stack([own ^ mask, np.full_like(own, k)])[:, at]
                     second = (mine[0] > far[0]) | ((mine[0] == far[0]) & (mine[1] > far[1]))
                     (p, i), (q, j) = np.where(second, far, mine), np.where(second, mine, far)
-                    yield pd.DataFrame({"p": p, "i": i, "q": q, "j": j, "second": second,
-                                        "value": values[at].view(np.int64)})
+                    yield pd.DataFrame({"p": p, "i": i, "q": q, "j": j, "second": second, "packed": packed[at]})
 
     def walk(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
         p, i, q, j = (int(x) for x in key)
-        values, second = frame["value"].to_numpy(np.int64).view(np.uint64), frame["second"].to_numpy(bool)
-        left = np.sort(values[~second])
-        right = left if (p, i) == (q, j) else np.sort(values[second])
+        side = lambda second: np.sort(np.frombuffer(b"".join(frame["packed"][frame["second"] == second]), np.uint64))
+        left = side(False)
+        right = left if (p, i) == (q, j) else side(True)
         both = left if right is left else np.concatenate([left, right])
         shift, labels = len(both) - len(right), np.arange(len(both))
         if len(left) and len(right):
@@ -151,7 +156,7 @@ def fingerprint_links(distinct: DataFrame, max_bits: int, subtree: int = SUBTREE
         return pd.DataFrame({"a": plain(both[apart]), "b": plain(both[labels[apart]])})
 
     dealt = distinct.select("fingerprint").mapInPandas(
-        deal, "p long, i long, q long, j long, second boolean, value long")
+        deal, "p long, i long, q long, j long, second boolean, packed binary")
     return dealt.groupBy("p", "i", "q", "j").applyInPandas(walk, "a long, b long")
 
 
