@@ -76,14 +76,10 @@ class Tree:
                    {int(k): float(v) for k, v in d["leaves"].items()})
 
 
-def _thresholds(df: DataFrame, col: str, max_bins: int) -> list[float]:
-    """Split points of one feature: midpoints of distinct values, or quantiles."""
-    vals = [r[0] for r in df.select(col).distinct().orderBy(col).limit(max_bins + 1).collect()]
-    if len(vals) <= max_bins:
-        return [(a + b) / 2.0 for a, b in zip(vals[:-1], vals[1:])]
-    qs = [i / max_bins for i in range(1, max_bins)]
-    cut = df.agg(F.percentile_approx(col, qs, 10 * max_bins)).first()[0]
-    return sorted(set(float(c) for c in cut))
+def _thresholds(df: DataFrame, col: str) -> list[float]:
+    """Split points of one feature: the midpoints of its distinct values, however many there are."""
+    vals = sorted(r[0] for r in df.select(col).where(F.col(col).isNotNull()).distinct().collect())
+    return [(a + b) / 2.0 for a, b in zip(vals[:-1], vals[1:])]
 
 
 class BoostedTreesModel:
@@ -198,20 +194,20 @@ class MulticlassBoostedTrees:
     """Estimator for :class:`BoostedTreesModel`.
 
     Parameters follow the usual names: ``num_stages`` trees per class,
-    ``max_depth``, ``learning_rate``, ``min_leaf`` (minimum rows in a leaf)
-    and ``max_bins`` per feature.
+    ``max_depth``, ``learning_rate`` and ``min_leaf`` (minimum rows in a leaf).
+    Every distinct value of a feature is a possible split, as codes are meant
+    to be; the split points reach the driver, one number per distinct value.
     """
 
-    def __init__(self, num_stages=100, max_depth=3, learning_rate=0.1, min_leaf=1, max_bins=1024,
+    def __init__(self, num_stages=100, max_depth=3, learning_rate=0.1, min_leaf=1,
                  checkpoint_interval=10, track_loss=False):
         self.num_stages, self.max_depth = num_stages, max_depth
         self.learning_rate, self.min_leaf = learning_rate, min_leaf
-        self.max_bins, self.checkpoint_interval = max_bins, checkpoint_interval
-        self.track_loss = track_loss
+        self.checkpoint_interval, self.track_loss = checkpoint_interval, track_loss
 
     def copy(self, **params) -> "MulticlassBoostedTrees":
         new = MulticlassBoostedTrees(self.num_stages, self.max_depth, self.learning_rate, self.min_leaf,
-                                     self.max_bins, self.checkpoint_interval, self.track_loss)
+                                     self.checkpoint_interval, self.track_loss)
         for k, v in params.items():
             setattr(new, k, v)
         return new
@@ -221,7 +217,7 @@ class MulticlassBoostedTrees:
         ensure_checkpoint_dir(spark)
         K, nf = num_classes, len(feature_cols)
         feats = df.select(*[F.col(c).cast("double").alias(c) for c in feature_cols], F.col(label_col).alias("_y"))
-        thresholds = [_thresholds(feats, c, self.max_bins) for c in feature_cols]
+        thresholds = [_thresholds(feats, c) for c in feature_cols]
         bins = [f"_b{i}" for i in range(nf)]
         binned = feats
         for i, c in enumerate(feature_cols):
@@ -243,8 +239,11 @@ class MulticlassBoostedTrees:
                                     bins, K).checkpoint()
         trees: list[list[Tree]] = []
         losses: list[float] = []
+        previous = None
         for stage in range(self.num_stages):
             stage_trees, loss = self._grow_stage(data, bins, K, n, thresholds, with_loss=self.track_loss)
+            if previous is not None:  # only now are the scores that were computed from it in the cache
+                previous.unpersist()
             if loss is not None:
                 losses.append(loss)
             trees.append(stage_trees)
@@ -255,13 +254,13 @@ class MulticlassBoostedTrees:
                 new = new.checkpoint()
             else:
                 new = new.cache()
-            if data.is_cached:
-                data.unpersist()
+            previous = data if data.is_cached else None
             data = new
         if self.track_loss:
             losses.append(data.agg(F.sum("_loss")).first()[0] / n)
-        if data.is_cached:
-            data.unpersist()
+        for cached in (previous, data):
+            if cached is not None and cached.is_cached:
+                cached.unpersist()
         return BoostedTreesModel(feature_cols, thresholds, init, trees, self.learning_rate, K, losses)
 
     @staticmethod

@@ -13,17 +13,19 @@ from pyspark.sql import functions as F
 class RandomForest:
     """Bootstrapped Gini trees, sqrt(d) features per split, depth as deep as Spark allows (30).
 
-    Class probabilities are the mean over trees of the leaf class shares.
+    Class probabilities are the mean over trees of the leaf class shares. Every
+    distinct value of a feature can be a split, so there are as many bins as values.
     """
 
-    def __init__(self, num_trees=10, max_depth=30, max_bins=1024, seed=0, subset="sqrt"):
-        self.num_trees, self.max_depth, self.max_bins = num_trees, max_depth, max_bins
+    def __init__(self, num_trees=10, max_depth=30, seed=0, subset="sqrt"):
+        self.num_trees, self.max_depth = num_trees, max_depth
         self.seed, self.subset = seed, subset
 
     def fit(self, df: DataFrame, feature_cols, label_col="label") -> "RandomForestModelWrapper":
         va = VectorAssembler(inputCols=list(feature_cols), outputCol="_features", handleInvalid="keep")
+        most = max(df.agg(*[F.countDistinct(c) for c in feature_cols]).first())
         rf = RandomForestClassifier(featuresCol="_features", labelCol=label_col, numTrees=self.num_trees,
-                                    maxDepth=self.max_depth, maxBins=self.max_bins, impurity="gini",
+                                    maxDepth=self.max_depth, maxBins=max(2, most + 1), impurity="gini",
                                     featureSubsetStrategy=self.subset, bootstrap=True, seed=self.seed,
                                     minInstancesPerNode=1)
         data = va.transform(df.select(*feature_cols, F.col(label_col).cast("double").alias(label_col)))

@@ -61,8 +61,8 @@ def load_typed_tables(spark: SparkSession, root: str, out_dir: str | None = None
         raw = spark.read.parquet(table_path(root, name))
         flagged = typed_with_flag(raw, name)
         flagged.where(~F.col("_invalid")).drop("_invalid", "_raw").write.mode("overwrite").parquet(f"{out}/{name}")
-        (flagged.where(F.col("_invalid")).select(F.lit(name).alias("table_name"), F.col("_raw").alias("row"))
-         .write.mode("append").parquet(quarantine))
+        (flagged.where(F.col("_invalid")).select(F.col("_raw").alias("row"))
+         .write.mode("overwrite").parquet(f"{quarantine}/table_name={name}"))
         read = raw.agg(F.count(F.lit(1)).alias("rows_read"))
         written = spark.read.parquet(f"{out}/{name}").agg(F.count(F.lit(1)).alias("rows_written"))
         reports.append(read.select(F.lit(name).alias("table_name"), "rows_read")
@@ -70,7 +70,7 @@ def load_typed_tables(spark: SparkSession, root: str, out_dir: str | None = None
     report = reports[0]
     for r in reports[1:]:
         report = report.unionByName(r)
-    q = spark.read.parquet(quarantine).groupBy("table_name").agg(F.count(F.lit(1)).alias("rows_quarantined"))
+    q = spark.read.schema("row string, table_name string").parquet(quarantine).groupBy("table_name").agg(F.count(F.lit(1)).alias("rows_quarantined"))
     return report.join(q, "table_name", "left").select(
         "table_name", "rows_read", F.coalesce("rows_quarantined", F.lit(0)).cast("bigint").alias("rows_quarantined"),
         "rows_written")

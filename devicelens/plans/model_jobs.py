@@ -411,7 +411,9 @@ def svm_forest_submission(spark: SparkSession, root: str, out_dir: str | None =
     from pyspark.ml.feature import VectorAssembler
 
     t = Tables(spark, root)
-    data, classes = training_frame(t, with_events=True)
+    events = U.events_per_device(t.device_events()).withColumnRenamed("events", "event_count")
+    data, classes = training_frame(t)
+    data = append_feature_block(data, events, "device_id")
     K = len(classes)
     first = first_brand_rows(t.phone_brands(ordered=True))
     enc = BrandModelEncoder(combine=False).fit(first)
@@ -431,8 +433,6 @@ def svm_forest_submission(spark: SparkSession, root: str, out_dir: str | None =
     select = lambda df: df.select("*", *[F.col(c).alias(n) for c, n in zip(keep, names)])
     va_sel = VectorAssembler(inputCols=names, outputCol="x")
     lr = OneVsRestLogistic(C=1.0).fit(va_sel.transform(select(train)), "x", K)
-    devices = _template_devices(t)
-    events = U.events_per_device(t.device_events()).withColumnRenamed("events", "event_count")
-    devices = append_feature_block(devices, events, "device_id")
+    devices = append_feature_block(_template_devices(t), events, "device_id")
     scored = lr.transform(va_sel.transform(select(features(devices))))
     return _submission(spark, root, probs_to_columns(scored, classes), classes, out_dir, compression="gzip")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from devicelens.plans import brand_jobs
@@ -12,7 +14,7 @@ from devicelens.sources.tables import Tables
 
 def _write(spark: SparkSession, root: str, scores: DataFrame, out_dir: str | None, **kw) -> DataFrame:
     template = Tables(spark, root).submission_template(ordered=True)
-    out_dir = out_dir or scratch_path(spark, "submissions")
+    out_dir = out_dir or scratch_path(spark, "submissions", uuid.uuid4().hex)
     write_predictions(scores, template, out_dir, order_col="_ord", **kw)
     return scores
 

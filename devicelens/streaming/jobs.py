@@ -111,7 +111,8 @@ class DeviceUsageState:
                 new = new.join(known.select("event_id"), "event_id", "left_anti")
             new = new.checkpoint()  # fixed before the table it was compared with changes
             self.events.upsert(new)
-            touched_events.append(new.select("event_id"))
+            # all events of the increment, so that a replay after a stop between two writes loses no device
+            touched_events.append(events.select("event_id").distinct())
         if app_events is not None:
             inc = app_events.groupBy("event_id", "app_id").agg(
                 F.max((F.col("is_active") == 1).cast("int")).alias("is_active"))
