@@ -7,30 +7,30 @@ leaf values (K-1)/K * sum(r) / sum(p(1-p)).
 
 How the work is laid out on Spark:
 
-* Features are binned once.  A feature with few distinct values gets one bin
-  per value (thresholds halfway between neighbours, which is exact); others
-  get quantile thresholds.
-* Rows with the same bins are indistinguishable to the model, so they are
+* Rows with the same features are indistinguishable to the model, so they are
   collapsed into one weighted row holding per-class counts.  For brand and
   model codes this shrinks the training set to at most one row per model.
-* Trees grow level by level.  One ``groupBy(class, node, feature, bin)`` per
-  level, with partial aggregation in every task, yields the histograms of
-  residual and curvature sums; only those bounded histograms reach the
-  driver, which picks the splits.  All K class trees of a stage grow in the
-  same passes, so a fit costs stages x depth aggregations.
-* Scores stay in the DataFrame as columns, updated with a column expression
-  per stage, cached, and checkpointed every few stages to cut the lineage.
+* Trees grow level by level.  Tasks sum residuals and curvatures per (node,
+  feature value) of their rows.  One exchange brings these sums together, sorted
+  by value; tasks stream over them and return only the best split per node,
+  feature and class.  Any two neighbouring values can be split, however many a
+  feature has, and no task holds more than a batch of them.
+* Several fits share these passes: the class trees of a stage, the candidates
+  of a search and the training sets of its folds.  All of them together cost
+  stages x depth aggregations.
+* Scores are columns of the collapsed rows.  They are written to the
+  checkpoint folder every few stages; tasks add the trees grown since then.
 """
 
 from __future__ import annotations
 
 import json
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
-from pyspark.ml.feature import Bucketizer
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,61 +38,79 @@ from pyspark.sql import types as T
 from devicelens.session import ensure_checkpoint_dir
 
 EPS = 1e-15
-ROWS_PER_PARTITION = 200_000
+ROWS_PER_PARTITION = 20_000
 
 
 @dataclass
 class Tree:
     """A regression tree in heap layout: node i has children 2i+1 and 2i+2."""
 
-    splits: dict[int, tuple[int, int, float, float]] = field(default_factory=dict)  # node -> (feature, bin, threshold, gain)
+    # node -> (feature, threshold, gain); rows below the threshold go left
+    splits: dict[int, tuple[int, float, float]] = field(default_factory=dict)
     leaves: dict[int, float] = field(default_factory=dict)  # node -> value
 
-    def bin_expr(self, bin_cols: list[str]) -> F.Column:
-        """Leaf value of a row, from its bin columns."""
-        def walk(node: int) -> F.Column:
-            if node in self.leaves:
-                return F.lit(float(self.leaves[node]))
-            f, b, _, _ = self.splits[node]
-            return F.when(F.col(bin_cols[f]) <= b, walk(2 * node + 1)).otherwise(walk(2 * node + 2))
-        return walk(0)
-
-    def bin_sql(self, bin_cols: list[str]) -> str:
-        """Leaf value of a row from its bin columns, as a SQL expression."""
-        def walk(node: int) -> str:
-            if node in self.leaves:
-                return repr(float(self.leaves[node]))
-            f, b, _, _ = self.splits[node]
-            return f"CASE WHEN {bin_cols[f]} <= {b} THEN {walk(2 * node + 1)} ELSE {walk(2 * node + 2)} END"
-        return walk(0)
-
     def to_json(self) -> dict:
         return {"splits": {str(k): list(v) for k, v in self.splits.items()},
                 "leaves": {str(k): v for k, v in self.leaves.items()}}
 
     @classmethod
     def from_json(cls, d: dict) -> "Tree":
-        return cls({int(k): (int(v[0]), int(v[1]), float(v[2]), float(v[3])) for k, v in d["splits"].items()},
+        return cls({int(k): (int(v[0]), float(v[1]), float(v[2])) for k, v in d["splits"].items()},
                    {int(k): float(v) for k, v in d["leaves"].items()})
 
 
-def _thresholds(df: DataFrame, col: str) -> list[float]:
-    """Split points of one feature: the midpoints of its distinct values, however many there are."""
-    vals = sorted(r[0] for r in df.select(col).where(F.col(col).isNotNull()).distinct().collect())
-    return [(a + b) / 2.0 for a, b in zip(vals[:-1], vals[1:])]
+def _pack(trees: Sequence[Tree], depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Trees as arrays of full depth: split features, thresholds, and leaf values.
+
+    Below an early leaf every row goes left, so its value sits at the leftmost end.
+    """
+    inner = 2 ** depth - 1
+    feature = np.zeros((len(trees), max(inner, 1)), dtype=np.int64)
+    threshold = np.full((len(trees), max(inner, 1)), np.inf)
+    value = np.zeros((len(trees), inner + 1))
+    for i, tree in enumerate(trees):
+        for node, (f, t, _) in tree.splits.items():
+            if node < inner:
+                feature[i, node], threshold[i, node] = f, t
+        for node, v in tree.leaves.items():
+            while node < inner:
+                node = 2 * node + 1
+            value[i, node - inner] = v
+    return feature, threshold, value
+
+
+def _ends(x: np.ndarray, packed) -> np.ndarray:
+    """Which end (0-based, from the left) each row of ``x`` reaches in each packed tree."""
+    feature, threshold, value = packed
+    tree, row = np.arange(len(feature))[:, None], np.arange(len(x))
+    node = np.zeros((len(feature), len(x)), dtype=np.int64)
+    for _ in range(int(math.log2(value.shape[1]))):
+        node = 2 * node + 1 + (x[row, feature[tree, node]] >= threshold[tree, node])
+    return node - (value.shape[1] - 1)
+
+
+def _outputs(x: np.ndarray, packed) -> np.ndarray:
+    """Leaf value of each row in each packed tree."""
+    return packed[2][np.arange(len(packed[2]))[:, None], _ends(x, packed)]
+
+
+def _softmax(scores: np.ndarray) -> np.ndarray:
+    """Class probabilities; classes run along the first axis."""
+    e = np.exp(scores - scores.max(axis=0))
+    return e / e.sum(axis=0)
 
 
 class BoostedTreesModel:
     """A fitted ensemble: initial log priors and K trees per stage."""
 
-    def __init__(self, feature_cols, thresholds, init, trees, learning_rate, num_classes, train_loss=None):
+    def __init__(self, feature_cols, init, trees, learning_rate, num_classes, train_loss=None):
         self.feature_cols = list(feature_cols)
-        self.thresholds = thresholds
         self.init = list(init)
         self.trees = trees  # list (stages) of list (classes) of Tree
         self.learning_rate = learning_rate
         self.num_classes = num_classes
         self.train_loss = train_loss or []
+        self._packed = None
 
     @property
     def feature_importances(self) -> np.ndarray:
@@ -102,7 +120,7 @@ class BoostedTreesModel:
         for stage in self.trees:
             for tree in stage:
                 imp = np.zeros(len(self.feature_cols))
-                for f, _, _, gain in tree.splits.values():
+                for f, _, gain in tree.splits.values():
                     imp[f] += gain
                 if imp.sum() > 0:
                     total += imp / imp.sum()
@@ -112,48 +130,17 @@ class BoostedTreesModel:
         total /= n
         return total / total.sum()
 
-    def _arrays(self, num_stages=None):
-        """Trees as flat numpy arrays for vectorised scoring."""
-        stages = self.trees[:num_stages] if num_stages else self.trees
-        size = 1 + max([0] + [max([0, *t.splits, *t.leaves]) for stage in stages for t in stage])
-        n = len(stages) * self.num_classes
-        feat = np.full((n, size), -1, dtype=np.int64)
-        thr = np.zeros((n, size))
-        leaf = np.zeros((n, size))
-        cls = np.zeros(n, dtype=np.int64)
-        i = 0
-        for stage in stages:
-            for k, tree in enumerate(stage):
-                for node, (f, _, t, _) in tree.splits.items():
-                    feat[i, node], thr[i, node] = f, t
-                for node, v in tree.leaves.items():
-                    leaf[i, node] = v
-                cls[i] = k
-                i += 1
-        return feat, thr, leaf, cls
-
     def raw_scores(self, x: np.ndarray, num_stages=None) -> np.ndarray:
-        feat, thr, leaf, cls = self._arrays(num_stages)
-        scores = np.tile(np.asarray(self.init, dtype=float), (len(x), 1))
-        rows = np.arange(len(x))
-        for i in range(len(feat)):
-            node = np.zeros(len(x), dtype=np.int64)
-            while True:
-                f = feat[i, node]
-                inner = f >= 0
-                if not inner.any():
-                    break
-                go_right = np.zeros(len(x), dtype=bool)
-                go_right[inner] = x[rows[inner], f[inner]] >= thr[i, node[inner]]
-                node = np.where(inner, 2 * node + 1 + go_right, node)
-            scores[:, cls[i]] += self.learning_rate * leaf[i, node]
-        return scores
+        if self._packed is None:
+            last = max([0] + [node for stage in self.trees for tree in stage for node in tree.leaves])
+            self._packed = [_pack(stage, int(math.log2(last + 1))) for stage in self.trees]
+        scores = np.tile(np.asarray(self.init, dtype=float)[:, None], (1, len(x)))
+        for packed in self._packed[:num_stages]:
+            scores += self.learning_rate * _outputs(x, packed)
+        return scores.T
 
     def predict_proba(self, x: np.ndarray, num_stages=None) -> np.ndarray:
-        s = self.raw_scores(x, num_stages)
-        s -= s.max(axis=1, keepdims=True)
-        e = np.exp(s)
-        return e / e.sum(axis=1, keepdims=True)
+        return _softmax(self.raw_scores(x, num_stages).T).T
 
     def transform(self, df: DataFrame, out_col: str = "probs") -> DataFrame:
         """Add ``out_col``: class probabilities as array<double>, in class order.
@@ -175,7 +162,7 @@ class BoostedTreesModel:
         return df.mapInPandas(score, schema)
 
     def save(self, path: str, spark) -> None:
-        payload = {"feature_cols": self.feature_cols, "thresholds": self.thresholds, "init": self.init,
+        payload = {"feature_cols": self.feature_cols, "init": self.init,
                    "learning_rate": self.learning_rate, "num_classes": self.num_classes,
                    "train_loss": self.train_loss,
                    "trees": [[t.to_json() for t in stage] for stage in self.trees]}
@@ -186,188 +173,275 @@ class BoostedTreesModel:
     def load(cls, path: str, spark) -> "BoostedTreesModel":
         d = json.loads("".join(r[0] for r in spark.read.text(path).collect()))
         trees = [[Tree.from_json(t) for t in stage] for stage in d["trees"]]
-        return cls(d["feature_cols"], d["thresholds"], d["init"], trees, d["learning_rate"],
-                   d["num_classes"], d["train_loss"])
+        return cls(d["feature_cols"], d["init"], trees, d["learning_rate"], d["num_classes"], d["train_loss"])
 
 
+@dataclass(frozen=True)
 class MulticlassBoostedTrees:
     """Estimator for :class:`BoostedTreesModel`.
 
     Parameters follow the usual names: ``num_stages`` trees per class,
     ``max_depth``, ``learning_rate`` and ``min_leaf`` (minimum rows in a leaf).
-    Every distinct value of a feature is a possible split, as codes are meant
-    to be; the split points reach the driver, one number per distinct value.
+    Features must be numbers without nulls; every distinct value is a possible split.
     """
 
-    def __init__(self, num_stages=100, max_depth=3, learning_rate=0.1, min_leaf=1,
-                 checkpoint_interval=10, track_loss=False):
-        self.num_stages, self.max_depth = num_stages, max_depth
-        self.learning_rate, self.min_leaf = learning_rate, min_leaf
-        self.checkpoint_interval, self.track_loss = checkpoint_interval, track_loss
-
-    def copy(self, **params) -> "MulticlassBoostedTrees":
-        new = MulticlassBoostedTrees(self.num_stages, self.max_depth, self.learning_rate, self.min_leaf,
-                                     self.checkpoint_interval, self.track_loss)
-        for k, v in params.items():
-            setattr(new, k, v)
-        return new
+    num_stages: int = 100
+    max_depth: int = 3
+    learning_rate: float = 0.1
+    min_leaf: int = 1
+    checkpoint_interval: int = 10
+    track_loss: bool = False
 
     def fit(self, df: DataFrame, feature_cols: list[str], num_classes: int, label_col: str = "label") -> BoostedTreesModel:
-        spark = df.sparkSession
-        ensure_checkpoint_dir(spark)
-        K, nf = num_classes, len(feature_cols)
-        feats = df.select(*[F.col(c).cast("double").alias(c) for c in feature_cols], F.col(label_col).alias("_y"))
-        thresholds = [_thresholds(feats, c) for c in feature_cols]
-        bins = [f"_b{i}" for i in range(nf)]
-        binned = feats
-        for i, c in enumerate(feature_cols):
-            splits = [-math.inf] + thresholds[i] + [math.inf]
-            binned = Bucketizer(splits=splits, inputCol=c, outputCol=bins[i]).transform(binned)
-        binned = binned.select(*[F.col(b).cast("int").alias(b) for b in bins], "_y")
-        data = binned.groupBy(*bins).agg(*[F.expr(f"CAST(count_if(_y = {k}) AS DOUBLE)").alias(f"_w{k}")
-                                           for k in range(K)])
-        data = data.selectExpr(*bins, *[f"_w{k}" for k in range(K)],
-                               " + ".join(f"_w{k}" for k in range(K)) + " AS _W")
-        totals = data.agg(*[F.sum(f"_w{k}") for k in range(K)], F.count(F.lit(1))).first()
-        n = float(sum(totals[:K]))
-        # one partition per ROWS_PER_PARTITION collapsed rows: few tasks when small, spread when large
-        data = data.repartition(max(1, -(-int(totals[K]) // ROWS_PER_PARTITION)))
-        prior = [max(t / n, EPS) for t in totals[:K]]
-        init = [math.log(p) for p in prior]
-        data = self._with_gradients(data.selectExpr(*bins, *[f"_w{k}" for k in range(K)], "_W",
-                                                    *[f"CAST({init[k]!r} AS DOUBLE) AS _s{k}" for k in range(K)]),
-                                    bins, K).checkpoint()
-        trees: list[list[Tree]] = []
-        losses: list[float] = []
-        previous = None
-        for stage in range(self.num_stages):
-            stage_trees, loss = self._grow_stage(data, bins, K, n, thresholds, with_loss=self.track_loss)
-            if previous is not None:  # only now are the scores that were computed from it in the cache
-                previous.unpersist()
-            if loss is not None:
-                losses.append(loss)
-            trees.append(stage_trees)
-            lr = repr(float(self.learning_rate))
-            upd = [f"_s{k} + {lr} * ({stage_trees[k].bin_sql(bins)}) AS _s{k}" for k in range(K)]
-            new = self._with_gradients(data.selectExpr(*bins, *[f"_w{k}" for k in range(K)], "_W", *upd), bins, K)
-            if (stage + 1) % self.checkpoint_interval == 0:
-                new = new.checkpoint()
-            else:
-                new = new.cache()
-            previous = data if data.is_cached else None
-            data = new
-        if self.track_loss:
-            losses.append(data.agg(F.sum("_loss")).first()[0] / n)
-        for cached in (previous, data):
-            if cached is not None and cached.is_cached:
-                cached.unpersist()
-        return BoostedTreesModel(feature_cols, thresholds, init, trees, self.learning_rate, K, losses)
-
-    @staticmethod
-    def _with_gradients(data: DataFrame, bins, K) -> DataFrame:
-        """Add class probabilities' residual (_r), curvature (_h) and loss sums per row."""
-        m = f"greatest({', '.join(f'_s{k}' for k in range(K))})"
-        z = " + ".join(f"exp(_s{k} - {m})" for k in range(K))
-        probs = data.selectExpr("*", *[f"exp(_s{k} - {m}) / ({z}) AS _p{k}" for k in range(K)])
-        clip = "least(greatest(_p{k}, 1e-15), 1 - 1e-15)"
-        loss = " + ".join(f"_w{k} * -ln({clip.format(k=k)})" for k in range(K))
-        return probs.selectExpr(
-            *bins, *[f"_w{k}" for k in range(K)], "_W", *[f"_s{k}" for k in range(K)],
-            *[f"_w{k} - _W * _p{k} AS _r{k}" for k in range(K)],
-            *[f"_W * _p{k} * (1 - _p{k}) AS _h{k}" for k in range(K)],
-            f"{loss} AS _loss")
-
-    def _grow_stage(self, data, bins, K, n, thresholds, with_loss=False):
-        trees = [Tree() for _ in range(K)]
-        open_nodes = [{0: None} for _ in range(K)]
-        loss = None
-        for depth in range(self.max_depth):
-            if not any(open_nodes):
-                break
-            entries = []
-            for k in range(K):
-                if not open_nodes[k]:
-                    continue
-                node = self._node_sql(trees[k], bins, set(open_nodes[k]))
-                for f, b in enumerate(bins):
-                    entries.append(f"named_struct('k', {k}, 'node', {node}, 'f', {f}, 'bin', {b}, "
-                                   f"'W', _W, 'R', _r{k}, 'H', _h{k})")
-            if depth == 0 and with_loss:
-                entries.append("named_struct('k', -1, 'node', 0, 'f', -1, 'bin', 0, 'W', _loss, "
-                               "'R', CAST(0 AS DOUBLE), 'H', CAST(0 AS DOUBLE))")
-            hist = (data.selectExpr(f"inline(array({', '.join(entries)}))")
-                    .where("node >= 0")
-                    .groupBy("k", "node", "f", "bin")
-                    .agg(F.expr("sum(W) AS W"), F.expr("sum(R) AS R"), F.expr("sum(H) AS H")))
-            h = pd.DataFrame(hist.collect(), columns=["k", "node", "f", "bin", "W", "R", "H"])
-            if depth == 0 and with_loss:
-                loss = float(h.loc[h.k == -1, "W"].sum()) / n
-                h = h[h.k >= 0]
-            last = depth == self.max_depth - 1
-            next_open = [dict() for _ in range(K)]
-            for k, node, tot, best in self._best_splits(h):
-                if best is None or tot[0] < max(2, 2 * self.min_leaf):
-                    trees[k].leaves[node] = self._leaf_value(tot[1], tot[2], K)
+        return fit_together([df], [self], feature_cols, num_classes, label_col)[0][0]
+
+
+@dataclass
+class _Fit:
+    """One model being grown: its training set, settings, priors and trees."""
+
+    data: int
+    params: MulticlassBoostedTrees
+    init: list[float]
+    rows: float
+    stages: list[list[Tree]] = field(default_factory=list)
+    losses: list[float] = field(default_factory=list)
+
+
+def fit_together(datasets: Sequence[DataFrame], candidates: Sequence[MulticlassBoostedTrees], feature_cols: list[str],
+                 num_classes: int, label_col: str = "label") -> list[list[BoostedTreesModel]]:
+    """Fit every candidate on every training set in shared passes; models by training set, then candidate.
+
+    Candidates may differ in learning rate and leaf size only.  No training set may be empty.
+    """
+    shared = candidates[0]
+    if any((c.num_stages, c.max_depth) != (shared.num_stages, shared.max_depth) for c in candidates):
+        raise ValueError("candidates fitted together need the same number of stages and depth")
+    ensure_checkpoint_dir(datasets[0].sparkSession)
+    K, C = num_classes, len(candidates)
+    rows = None
+    for d, df in enumerate(datasets):
+        part = df.select(F.lit(d).alias("data"), F.array(*[F.col(c).cast("double") for c in feature_cols]).alias("x"),
+                         F.col(label_col).alias("y"))
+        rows = part if rows is None else rows.unionByName(part)
+    rows = rows.groupBy("data", "x").agg(F.expr(
+        f"array({', '.join(f'CAST(count_if(y = {k}) AS DOUBLE)' for k in range(K))})").alias("w")).checkpoint()
+    totals = {r["data"]: r for r in rows.groupBy("data").agg(
+        F.count(F.lit(1)).alias("n"), *[F.sum(F.get("w", F.lit(k))).alias(f"w{k}") for k in range(K)]).collect()}
+    fits = []
+    for d in range(len(datasets)):
+        counts = [totals[d][f"w{k}"] for k in range(K)]
+        init = [math.log(max(c / sum(counts), EPS)) for c in counts]
+        fits += [_Fit(d, c, init, sum(counts)) for c in candidates]
+    starts = F.array(*[F.array(*[F.lit(v) for v in fits[d * C].init * C]) for d in range(len(datasets))])
+    partitions = -(-sum(t["n"] for t in totals.values()) // ROWS_PER_PARTITION)
+    state = rows.withColumn("s", F.get(starts, F.col("data"))).repartition(partitions).persist()
+    written = 0  # stages whose trees the stored scores include
+    for stage in range(shared.num_stages):
+        if stage - written >= shared.checkpoint_interval:
+            newer = state.mapInArrow(_advance(fits, written, K), state.schema).checkpoint().persist()
+            state.unpersist()
+            state, written = newer, stage
+        _grow_stage(state, fits, written, K)
+    if shared.track_loss:
+        _best_splits(state, fits, written, [[Tree() for _ in range(K)] for _ in fits], 0, K)
+    state.unpersist()
+    models = [BoostedTreesModel(feature_cols, f.init, f.stages, f.params.learning_rate, K, f.losses) for f in fits]
+    return [models[d * C:(d + 1) * C] for d in range(len(datasets))]
+
+
+def _matrix(batch: pa.RecordBatch, column: str) -> np.ndarray:
+    """An array column whose arrays are equally long, as a matrix."""
+    return batch.column(column).flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
+
+
+def _lists(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as an array column."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(matrix.ravel()))
+
+
+def _recent_trees(fits: list[_Fit], written: int):
+    """Per fit: training set, learning rate, and the packed trees that the stored scores lack."""
+    return [(f.data, f.params.learning_rate, [_pack(trees, f.params.max_depth) for trees in f.stages[written:]])
+            for f in fits]
+
+
+def _current_scores(x, s, fit_of_data: int, recent, K: int) -> np.ndarray:
+    """Scores (class, row) of one fit: the stored ones plus the recent trees."""
+    _, rate, stages = recent
+    scores = s[:, fit_of_data * K:(fit_of_data + 1) * K].T.copy()
+    for packed in stages:
+        scores += rate * _outputs(x, packed)
+    return scores
+
+
+def _advance(fits: list[_Fit], written: int, K: int):
+    """Task function that brings the stored scores up to date."""
+    recent = _recent_trees(fits, written)
+    C = sum(1 for f in fits if f.data == 0)
+
+    def run(batches):
+        for batch in batches:
+            data, x, s = batch.column("data").to_numpy(), _matrix(batch, "x"), _matrix(batch, "s").copy()
+            for d in np.unique(data):
+                at = np.flatnonzero(data == d)
+                s[at] = np.vstack([_current_scores(x[at], s[at], c, recent[d * C + c], K) for c in range(C)]).T
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("data", "x", "w")), _lists(s)],
+                                             names=["data", "x", "w", "s"])
+    return run
+
+
+def _sums(fits: list[_Fit], written: int, growing: list[list[Tree]], level: int, K: int):
+    """Task function: rows, residuals and curvatures of each class per fit, feature, node and feature value.
+
+    Nodes are numbered from the left within the level.  Each batch's totals of a node come as value -inf, so
+    they sort before the values.  The training loss comes as feature -1.
+    """
+    recent = _recent_trees(fits, written)
+    partial = [_pack(trees, level) for trees in growing]
+    width, C = 2 ** level, sum(1 for f in fits if f.data == 0)
+    # a node is open when no leaf lies on the way to it
+    is_open = np.ones((len(fits), K, width), dtype=bool)
+    for i, trees in enumerate(growing):
+        for k, tree in enumerate(trees):
+            for end in range(width):
+                node = end + width - 1
+                while node and (node - 1) // 2 in tree.splits:
+                    node = (node - 1) // 2
+                is_open[i, k, end] = node == 0
+    with_loss = level == 0 and fits[0].params.track_loss
+
+    def rows_of(fit, f, node, v, sums):
+        """``sums`` holds one row for each row of the result."""
+        keys = [pa.array(np.full(len(v), key, dtype=np.int32)) for key in (fit, f)]
+        return pa.RecordBatch.from_arrays(
+            [*keys, pa.array(node.astype(np.int32)), pa.array(v.astype(float)), _lists(sums)],
+            names=["fit", "f", "node", "v", "sums"])
+
+    def run(batches):
+        for batch in batches:
+            data = batch.column("data").to_numpy()
+            for d in np.unique(data):
+                at = data == d
+                x, w, s = (_matrix(batch, c)[at] for c in "xws")
+                w = w.T
+                weight = w.sum(axis=0)
+                values = [np.unique(column, return_inverse=True) for column in x.T]
+                for c in range(C):
+                    fit = int(d) * C + c
+                    p = _softmax(_current_scores(x, s, c, recent[fit], K))
+                    if with_loss:
+                        loss = -(w * np.log(np.clip(p, EPS, 1 - EPS))).sum()
+                        yield rows_of(fit, -1, np.zeros(1), np.full(1, -np.inf), np.full((1, 3 * K), loss))
+                    ends = _ends(x, partial[fit])
+                    live = np.take_along_axis(is_open[fit], ends, axis=1)
+                    measures = [live * weight, live * (w - weight * p), live * (weight * p * (1 - p))]
+                    for f, (v, place) in enumerate(values):
+                        cell = ((np.arange(K)[:, None] * width + ends) * len(v) + place).ravel()
+                        sums = np.stack([np.bincount(cell, m.ravel(), K * width * len(v)) for m in measures])
+                        sums = sums.reshape(3 * K, width, len(v))
+                        node, value = np.nonzero(sums[:K].any(axis=0))
+                        yield rows_of(fit, f, node, v[value], sums[:, node, value].T)
+                        node = np.unique(node)
+                        yield rows_of(fit, f, node, np.full(len(node), -np.inf), sums.sum(axis=2)[:, node].T)
+    return run
+
+
+def _choose(min_leaf: list[int], K: int):
+    """Task function: best split of each class per fit, feature and node, from sums sorted by value.
+
+    The gain of a split is the drop in squared error of the residuals:
+    R_l^2 / W_l + R_r^2 / W_r - R^2 / W, with both sides holding at least
+    ``min_leaf`` rows.  Ties go to the smaller value.
+    """
+    def result(key, best, total):
+        row = np.vstack([best, total.reshape(3, K)])
+        return pa.RecordBatch.from_arrays([pa.array([k], pa.int32()) for k in key] + [_lists(row.reshape(1, -1))],
+                                          names=["fit", "f", "node", "best"])
+
+    def run(batches):
+        current = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            keys = np.stack([batch.column(c).to_numpy() for c in ("fit", "f", "node")], axis=1)
+            values, sums = batch.column("v").to_numpy(), _matrix(batch, "sums")
+            starts = np.flatnonzero(np.any(keys[1:] != keys[:-1], axis=1)) + 1
+            for lo, hi in zip([0, *starts], [*starts, len(keys)]):
+                if current != tuple(keys[lo]):
+                    if current:
+                        yield result(current, best, total)
+                    current = tuple(keys[lo].tolist())
+                    total, left, last = np.zeros(3 * K), np.zeros(3 * K), -np.inf
+                    # gain, threshold, and rows, residuals, curvatures to the left
+                    best = np.full((5, K), 0.0)
+                    best[0] = -1.0
+                first = lo + np.searchsorted(values[lo:hi], -np.inf, side="right")
+                total += sums[lo:first].sum(axis=0)
+                if first == hi:
                     continue
-                f, b, gain, left, right = best
-                trees[k].splits[node] = (f, b, float(thresholds[f][b]), gain)
-                if last:
-                    # children at full depth are leaves; their sums come from the split
-                    trees[k].leaves[2 * node + 1] = self._leaf_value(left[1], left[2], K)
-                    trees[k].leaves[2 * node + 2] = self._leaf_value(right[1], right[2], K)
-                else:
-                    next_open[k][2 * node + 1] = left
-                    next_open[k][2 * node + 2] = right
-            for k in range(K):
-                for node in open_nodes[k]:
-                    if node not in trees[k].splits and node not in trees[k].leaves:
-                        trees[k].leaves[node] = 0.0
-            open_nodes = next_open
+                v = values[first:hi]
+                before = np.concatenate([[last], v[:-1]])
+                reached = left + np.cumsum(sums[first:hi], axis=0)
+                w, r, h = np.vstack([left, reached[:-1]]).reshape(-1, 3, K).transpose(1, 0, 2)
+                left, last = reached[-1], v[-1]
+                tw, tr, _ = total.reshape(3, K)
+                least = max(min_leaf[current[0]], 1)
+                allowed = (w >= least) & (tw - w >= least) & ((v > before) & (before > -np.inf))[:, None]
+                with np.errstate(divide="ignore", invalid="ignore"):
+                    gain = np.where(allowed, r * r / w + (tr - r) ** 2 / (tw - w) - tr * tr / tw, -1.0)
+                at, k = gain.argmax(axis=0), np.arange(K)
+                found = np.stack([gain[at, k], (before[at] + v[at]) / 2, w[at, k], r[at, k], h[at, k]])
+                best = np.where(found[0] > best[0], found, best)
+        if current:
+            yield result(current, best, total)
+    return run
+
+
+def _best_splits(state: DataFrame, fits: list[_Fit], written: int, growing: list[list[Tree]], level: int, K: int):
+    """Best split of every open node at ``level`` by (fit, class, node): feature and what :func:`_choose` found.
+
+    Ties go to the earlier feature.  The training loss, where it comes along, is added to the fits.
+    """
+    best = (state.mapInArrow(_sums(fits, written, growing, level, K),
+                             "fit int, f int, node int, v double, sums array<double>")
+            .repartition("fit", "f", "node").sortWithinPartitions("fit", "f", "node", "v")
+            .mapInArrow(_choose([f.params.min_leaf for f in fits], K), "fit int, f int, node int, best array<double>"))
+    found = {}
+    for row in sorted(best.collect(), key=lambda r: r["f"]):
+        details = np.asarray(row["best"]).reshape(8, K)
+        if row["f"] < 0:
+            fits[row["fit"]].losses.append(details[5, 0] / fits[row["fit"]].rows)
+            continue
         for k in range(K):
-            if not trees[k].leaves and not trees[k].splits:
-                trees[k].leaves[0] = 0.0
-        return trees, loss
-
-    @staticmethod
-    def _leaf_value(r, h, K):
-        if abs(h) < 1e-150:
-            return 0.0
-        return (K - 1) / K * r / h
-
-    def _best_splits(self, h: pd.DataFrame):
-        """Best split of every open (class, node) from its histograms, vectorised.
-
-        The gain of a split is the drop in squared error of the residuals:
-        R_l^2 / W_l + R_r^2 / W_r - R^2 / W, with both sides holding at least
-        ``min_leaf`` rows.  Yields (class, node, totals, best or None).
-        """
-        h = h.sort_values(["k", "node", "f", "bin"], kind="stable").reset_index(drop=True)
-        g = h.groupby(["k", "node", "f"], sort=False)
-        wl, rl, hl = g.W.cumsum(), g.R.cumsum(), g.H.cumsum()
-        tw, tr, th = g.W.transform("sum"), g.R.transform("sum"), g.H.transform("sum")
-        wr, rr, hr = tw - wl, tr - rl, th - hl
-        ok = (wl >= self.min_leaf) & (wr >= self.min_leaf) & (wl > 0) & (wr > 0)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            gain = rl * rl / wl + rr * rr / wr - tr * tr / tw
-        gain = gain.where(ok, -np.inf)
-        h = h.assign(gain=gain, wl=wl, rl=rl, hl=hl, wr=wr, rr=rr, hr=hr, tw=tw, tr=tr, th=th)
-        best_idx = h.groupby(["k", "node"], sort=False).gain.idxmax()
-        for (k, node), i in best_idx.items():
-            row = h.loc[i]
-            tot = (float(row.tw), float(row.tr), float(row.th))
-            parent = tot[1] * tot[1] / tot[0] if tot[0] > 0 else 0.0
-            best = None
-            if np.isfinite(row.gain) and row.gain > 1e-12 * max(1.0, abs(parent)):
-                best = (int(row.f), int(row.bin), float(row.gain), (row.wl, row.rl, row.hl),
-                        (row.wr, row.rr, row.hr))
-            yield int(k), int(node), tot, best
-
-    @staticmethod
-    def _node_sql(tree: Tree, bins, open_set) -> str:
-        """Current node of a row in a partly grown tree; -1 when its node is closed."""
-        def walk(node: int) -> str:
-            if node in tree.splits:
-                f, b, _, _ = tree.splits[node]
-                return f"CASE WHEN {bins[f]} <= {b} THEN {walk(2 * node + 1)} ELSE {walk(2 * node + 2)} END"
-            return str(node if node in open_set else -1)
-        return walk(0)
+            key = (row["fit"], k, row["node"])
+            if details[5, k] > 0 and (key not in found or details[0, k] > found[key][1][0]):
+                found[key] = (row["f"], details[:, k].tolist())
+    return found
+
+
+def _grow_stage(state: DataFrame, fits: list[_Fit], written: int, K: int) -> None:
+    """Grow and append the next tree of every fit and class."""
+    depth = fits[0].params.max_depth
+    growing = [[Tree() for _ in range(K)] for _ in fits]
+
+    def leaf(r, h):
+        return (K - 1) / K * r / h if abs(h) > 1e-150 else 0.0
+
+    for level in range(depth):
+        found = _best_splits(state, fits, written, growing, level, K)
+        for (i, k, end), (f, (gain, threshold, _, lr, lh, tw, tr, th)) in found.items():
+            tree, node = growing[i][k], end + 2 ** level - 1
+            if gain <= 1e-12 * max(1.0, tr * tr / tw):
+                tree.leaves[node] = leaf(tr, th)
+                continue
+            tree.splits[node] = (f, threshold, gain)
+            if level == depth - 1:
+                tree.leaves[2 * node + 1] = leaf(lr, lh)
+                tree.leaves[2 * node + 2] = leaf(tr - lr, th - lh)
+        if not any(tree.splits.keys() & set(range(2 ** level - 1, 2 ** (level + 1) - 1))
+                   for trees in growing for tree in trees):
+            break
+    for fit, trees in zip(fits, growing):
+        fit.stages.append(trees)

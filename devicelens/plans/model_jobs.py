@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from devicelens.functions.text import class_column_name
-from devicelens.ml.boosting import BoostedTreesModel, MulticlassBoostedTrees
+from devicelens.ml.boosting import BoostedTreesModel, MulticlassBoostedTrees, fit_together
 from devicelens.ml.encoding import BrandModelEncoder, OneHotBrandModel
 from devicelens.ml.folds import class_labels, stratified_folds, with_class_code
 from devicelens.ml.forest import RandomForest
@@ -58,18 +58,10 @@ def probs_to_columns(df: DataFrame, classes: list[str], probs_col: str = "probs"
 # ---------------------------------------------------------------- brand boosting
 
 class BrandBoosting:
-    """Brand / model codes (fitted on the training rows) feeding multiclass boosted trees."""
+    """Brand and model vocabularies with the boosted trees fitted on their codes."""
 
-    def __init__(self, gbt: MulticlassBoostedTrees, num_classes: int, extra_features=()):
-        self.gbt, self.num_classes, self.extra = gbt, num_classes, list(extra_features)
-        self.encoder: BrandModelEncoder | None = None
-        self.model: BoostedTreesModel | None = None
-
-    def fit(self, train: DataFrame) -> "BrandBoosting":
-        self.encoder = BrandModelEncoder().fit(train)
-        coded = self.encoder.transform(train)
-        self.model = self.gbt.fit(coded, BRAND_FEATURES + self.extra, self.num_classes)
-        return self
+    def __init__(self, encoder: BrandModelEncoder, model: BoostedTreesModel):
+        self.encoder, self.model = encoder, model
 
     def transform(self, df: DataFrame) -> DataFrame:
         return self.model.transform(self.encoder.transform(df))
@@ -80,26 +72,30 @@ class BrandBoosting:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "BrandBoosting":
-        model = BoostedTreesModel.load(f"{path}/trees", spark)
-        obj = cls(None, model.num_classes, model.feature_cols[len(BRAND_FEATURES):])
-        obj.encoder = BrandModelEncoder.load(spark, f"{path}/vocabularies")
-        obj.model = model
-        return obj
+        return cls(BrandModelEncoder.load(spark, f"{path}/vocabularies"),
+                   BoostedTreesModel.load(f"{path}/trees", spark))
+
 
+def fit_brand_models(trainings: list[DataFrame], candidates: list[MulticlassBoostedTrees], num_classes: int,
+                     extra_features=()) -> list[list[BrandBoosting]]:
+    """Every candidate fitted on every training set, each set with its own vocabularies."""
+    encoders = [BrandModelEncoder().fit(train) for train in trainings]
+    coded = [enc.transform(train) for enc, train in zip(encoders, trainings)]
+    models = fit_together(coded, candidates, BRAND_FEATURES + list(extra_features), num_classes)
+    return [[BrandBoosting(enc, model) for model in row] for enc, row in zip(encoders, models)]
 
-def _oof_scores(data: DataFrame, fit_predict) -> DataFrame:
-    return out_of_fold(data, fit_predict)
+
+def fold_trainings(data: DataFrame) -> list[DataFrame]:
+    """For each fold, the rows of the other one."""
+    return [data.where(F.col("fold") != fold) for fold in (0, 1)]
 
 
 def boosted_tree_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Out-of-fold class probabilities of boosted trees on brand, model and event count."""
     data, classes = training_frame(Tables(spark, root), with_events=True)
-    gbt = MulticlassBoostedTrees(num_stages=100, max_depth=3, learning_rate=0.1, min_leaf=1)
-
-    def fit_predict(train, test):
-        return BrandBoosting(gbt.copy(), len(classes), ["event_count"]).fit(train).transform(test)
-
-    scored = _oof_scores(data, fit_predict)
+    models = fit_brand_models(fold_trainings(data), [MulticlassBoostedTrees()], len(classes), ["event_count"])
+    parts = [model.transform(data.where(F.col("fold") == fold)) for fold, (model,) in enumerate(models)]
+    scored = parts[0].unionByName(parts[1])
     return probs_to_columns(scored, classes, keep=("device_id", "fold", "grp"))
 
 
@@ -113,7 +109,7 @@ def random_forest_classifier(spark: SparkSession, root: str) -> DataFrame:
         model = RandomForest(num_trees=10).fit(enc.transform(train), feats)
         return model.transform(enc.transform(test), num_classes=len(classes))
 
-    return probs_to_columns(_oof_scores(data, fit_predict), classes, keep=("device_id", "fold", "grp"))
+    return probs_to_columns(out_of_fold(data, fit_predict), classes, keep=("device_id", "fold", "grp"))
 
 
 def linear_svm_classifier(spark: SparkSession, root: str) -> DataFrame:
@@ -125,7 +121,7 @@ def linear_svm_classifier(spark: SparkSession, root: str) -> DataFrame:
         model = OneVsRestLinearSVM(C=1.0).fit(enc.transform(train), "features", len(classes))
         return model.transform(enc.transform(test), "margins")
 
-    scored = _oof_scores(data, fit_predict)
+    scored = out_of_fold(data, fit_predict)
     names = F.array(*[F.lit(c) for c in classes])
     return scored.select("device_id", "fold", "grp",
                          F.get(names, argmax_column("margins")).alias("predicted"))
@@ -140,7 +136,7 @@ def logistic_regression_classifier(spark: SparkSession, root: str) -> DataFrame:
         model = OneVsRestLogistic(C=1.0).fit(enc.transform(train), "features", len(classes))
         return model.transform(enc.transform(test))
 
-    return probs_to_columns(_oof_scores(data, fit_predict), classes, keep=("device_id", "fold", "grp"))
+    return probs_to_columns(out_of_fold(data, fit_predict), classes, keep=("device_id", "fold", "grp"))
 
 
 def logistic_regression_coefficients(spark: SparkSession, root: str) -> DataFrame:
@@ -162,27 +158,23 @@ def logistic_regression_coefficients(spark: SparkSession, root: str) -> DataFram
 def boosting_training_curve(spark: SparkSession, root: str) -> DataFrame:
     """Mean training log loss after every boosting stage (stage 0 = class priors)."""
     data, classes = training_frame(Tables(spark, root))
-    gbt = MulticlassBoostedTrees(num_stages=100, max_depth=3, learning_rate=0.1, min_leaf=1, track_loss=True)
-    model = BrandBoosting(gbt, len(classes)).fit(data).model
-    rows = [(i, float(v)) for i, v in enumerate(model.train_loss)]
+    [[fitted]] = fit_brand_models([data], [MulticlassBoostedTrees(track_loss=True)], len(classes))
+    rows = [(i, float(v)) for i, v in enumerate(fitted.model.train_loss)]
     return spark.createDataFrame(rows, "stage int, train_log_loss double")
 
 
 def _brand_search(spark: SparkSession, root: str):
     data, classes = training_frame(Tables(spark, root))
-    K = len(classes)
+    # the candidates fitted on all rows grow in the same passes as those of the folds, so the refit is one of them
+    *by_fold, refits = fit_brand_models([*fold_trainings(data), data], [MulticlassBoostedTrees(**c) for c in BRAND_GRID],
+                                        len(classes))
 
     def score(cand, fold):
-        gbt = MulticlassBoostedTrees(num_stages=100, max_depth=3, learning_rate=cand["learning_rate"],
-                                     min_leaf=cand["min_leaf"])
-        model = BrandBoosting(gbt, K).fit(data.where(F.col("fold") != fold))
-        return log_loss(model.transform(data.where(F.col("fold") == fold)))
+        return log_loss(by_fold[fold][BRAND_GRID.index(cand)].transform(data.where(F.col("fold") == fold)))
 
     results = grid_search(BRAND_GRID, score)
     best = next(r for r in results if r["best"])
-    gbt = MulticlassBoostedTrees(num_stages=100, max_depth=3, learning_rate=best["learning_rate"],
-                                 min_leaf=best["min_leaf"])
-    refit = BrandBoosting(gbt, K).fit(data)
+    refit = refits[results.index(best)]
     return results, best, refit, classes
 
 
@@ -230,8 +222,7 @@ def model_save_and_score(spark: SparkSession, root: str, out_dir: str | None = N
     """Fit brand / model boosting once, save it, load it in a new session and score test devices."""
     t = Tables(spark, root)
     data, classes = training_frame(t)
-    gbt = MulticlassBoostedTrees(num_stages=100, max_depth=3, learning_rate=0.1, min_leaf=64)
-    model = BrandBoosting(gbt, len(classes)).fit(data)
+    [[model]] = fit_brand_models([data], [MulticlassBoostedTrees(min_leaf=64)], len(classes))
     path = out_dir or scratch_path(spark, "models", uuid.uuid4().hex)
     model.save(path)
     fresh = spark.newSession()
@@ -243,51 +234,45 @@ def model_save_and_score(spark: SparkSession, root: str, out_dir: str | None = N
 
 # ---------------------------------------------------------------- families and stacking
 
-def _family_models(classes):
-    K = len(classes)
-    return {
-        "brand": lambda: BrandBoosting(MulticlassBoostedTrees(num_stages=100, max_depth=3, learning_rate=0.1), K),
-        "events": lambda: _EventForest(K),
-    }
+FAMILIES = ["brand", "events"]
 
 
 class _EventForest:
-    def __init__(self, K):
-        self.K = K
-
-    def fit(self, train):
+    def __init__(self, train: DataFrame, num_classes: int):
+        self.num_classes = num_classes
         self.model = RandomForest(num_trees=10).fit(train, ["event_count"])
-        return self
 
-    def transform(self, df):
-        return self.model.transform(df, num_classes=self.K)
+    def transform(self, df: DataFrame) -> DataFrame:
+        return self.model.transform(df, num_classes=self.num_classes)
+
+
+def _fit_families(trainings: list[DataFrame], num_classes: int) -> list[dict]:
+    """Per training set, one fitted model for each feature family."""
+    brands = fit_brand_models(trainings, [MulticlassBoostedTrees()], num_classes)
+    forests = parallel_map(lambda train: _EventForest(train, num_classes), trainings, parallelism=3)
+    return [{"brand": brand, "events": forest} for (brand,), forest in zip(brands, forests)]
 
 
-def _oof_family_probs(data: DataFrame, classes) -> DataFrame:
-    families = _family_models(classes)
+def _family_probs(models: dict, df: DataFrame, *keep: str) -> DataFrame:
+    """Class probabilities of each family's model, one row per device and family."""
+    parts = [models[f].transform(df).select("device_id", F.lit(f).alias("family"), *keep, "probs") for f in FAMILIES]
+    return parts[0].unionByName(parts[1])
 
-    def one(item):
-        name, fold = item
-        model = families[name]().fit(data.where(F.col("fold") != fold))
-        return model.transform(data.where(F.col("fold") == fold)).select(
-            "device_id", F.lit(name).alias("family"), "fold", "probs")
 
-    parts = parallel_map(one, [(n, f) for n in families for f in (0, 1)], parallelism=4)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def _out_of_fold_probs(by_fold: list[dict], data: DataFrame) -> DataFrame:
+    parts = [_family_probs(models, data.where(F.col("fold") == fold), "fold") for fold, models in enumerate(by_fold)]
+    return parts[0].unionByName(parts[1])
 
 
 def out_of_fold_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Out-of-fold class probabilities of each feature family for every train device."""
     data, classes = training_frame(Tables(spark, root), with_events=True)
-    return _oof_family_probs(data, classes)
+    return _out_of_fold_probs(_fit_families(fold_trainings(data), len(classes)), data)
 
 
-def _stack_features(probs_by_family: DataFrame, families) -> DataFrame:
-    wide = probs_by_family.groupBy("device_id").pivot("family", list(families)).agg(F.first("probs"))
-    return wide.select("device_id", F.concat(*[F.col(f) for f in families]).alias("_stack"))
+def _stack_features(probs_by_family: DataFrame) -> DataFrame:
+    wide = probs_by_family.groupBy("device_id").pivot("family", FAMILIES).agg(F.first("probs"))
+    return wide.select("device_id", F.concat(*FAMILIES).alias("_stack"))
 
 
 def stacked_submission(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -297,24 +282,18 @@ def stacked_submission(spark: SparkSession, root: str, out_dir: str | None = Non
 
     t = Tables(spark, root)
     data, classes = training_frame(t, with_events=True)
-    families = list(_family_models(classes))
-    oof = _stack_features(_oof_family_probs(data, classes), families)
-    train = oof.join(data.select("device_id", "label"), "device_id") \
-        .select("device_id", F.col("label").cast("double").alias("label"), array_to_vector("_stack").alias("x"))
+    *by_fold, refits = _fit_families([*fold_trainings(data), data], len(classes))
+    train = _stack_features(_out_of_fold_probs(by_fold, data)).join(data.select("device_id", "label"), "device_id") \
+        .select("device_id", F.col("label").cast("double").alias("label"), array_to_vector("_stack").alias("x")) \
+        .checkpoint()
     n = train.count()
     combiner = LogisticRegression(featuresCol="x", labelCol="label", family="multinomial", regParam=1.0 / n,
                                   elasticNetParam=0.0, standardization=False, maxIter=500, tol=1e-9).fit(train)
 
-    def refit(name):
-        return name, _family_models(classes)[name]().fit(data)
-
-    refits = dict(parallel_map(refit, families, parallelism=2))
     devices = _template_devices(t)
     events = U.events_per_device(t.device_events()).withColumnRenamed("events", "event_count")
     devices = append_feature_block(devices, events, "device_id", fill={"event_count": 0})
-    parts = [refits[f].transform(devices).select("device_id", F.lit(f).alias("family"), "probs") for f in families]
-    test_probs = parts[0].unionByName(parts[1])
-    test = _stack_features(test_probs, families).select("device_id", array_to_vector("_stack").alias("x"))
+    test = _stack_features(_family_probs(refits, devices)).select("device_id", array_to_vector("_stack").alias("x"))
     scored = combiner.setProbabilityCol("_p").transform(test).select("device_id", vector_to_array("_p").alias("probs"))
     return _submission(spark, root, probs_to_columns(scored, classes), classes, out_dir)
 
@@ -326,26 +305,22 @@ def feature_branch_submission(spark: SparkSession, root: str, out_dir: str | Non
     t = Tables(spark, root)
     data, classes = training_frame(t, with_events=True)
     K = len(classes)
+    trainings = [*fold_trainings(data), data]
+    booster = MulticlassBoostedTrees(learning_rate=0.01, min_leaf=64)
 
-    def fit(train):
-        enc = BrandModelEncoder().fit(train)
-        coded = enc.transform(train)
-        gbt = MulticlassBoostedTrees(num_stages=100, max_depth=3, learning_rate=0.01, min_leaf=64)
-        brand_imp = gbt.fit(coded, BRAND_FEATURES, K).feature_importances
+    def combine(train, brand):
+        coded = brand.encoder.transform(train)
         event_imp = RandomForest(num_trees=10).fit(coded, ["event_count"]).feature_importances
-        keep = [BRAND_FEATURES[i] for i in keep_important(brand_imp)] + \
+        keep = [BRAND_FEATURES[i] for i in keep_important(brand.model.feature_importances)] + \
                [["event_count"][i] for i in keep_important(event_imp)]
         va = VectorAssembler(inputCols=keep, outputCol="x")
         lr = OneVsRestLogistic(C=1.0).fit(va.transform(coded), "x", K)
-        return lambda df: lr.transform(va.transform(enc.transform(df)))
-
-    def score(_, fold):
-        predict = fit(data.where(F.col("fold") != fold))
-        return log_loss(predict(data.where(F.col("fold") == fold)))
+        return lambda df: lr.transform(va.transform(brand.encoder.transform(df)))
 
-    result = grid_search([{}], score)[0]
+    *by_fold, predict = [combine(train, brand) for train, (brand,) in
+                         zip(trainings, fit_brand_models(trainings, [booster], K))]
+    result = grid_search([{}], lambda _, fold: log_loss(by_fold[fold](data.where(F.col("fold") == fold))))[0]
     print(f"feature branches: cv log loss={result['mean']:.6f}")
-    predict = fit(data)
     devices = _template_devices(t)
     events = U.events_per_device(t.device_events()).withColumnRenamed("events", "event_count")
     devices = append_feature_block(devices, events, "device_id", fill={"event_count": 0})

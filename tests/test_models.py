@@ -89,4 +89,4 @@ def test_keep_important():
 def test_boosting_splits_between_any_two_of_many_values(spark):
     df = spark.range(6000).select(F.col("id").cast("int").alias("x"), (F.col("id") > 3456).cast("int").alias("label"))
     model = MulticlassBoostedTrees(num_stages=1, max_depth=1).fit(df, ["x"], 2)
-    assert [tree.splits[0][2] for tree in model.trees[0]] == [3456.5, 3456.5]
+    assert [tree.splits[0][1] for tree in model.trees[0]] == [3456.5, 3456.5]
