@@ -5,10 +5,12 @@ from __future__ import annotations
 import math
 
 import numpy as np
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from devicelens.ml.boosting import BoostedTreesModel, MulticlassBoostedTrees
+from devicelens.ml.boosting import BoostedTreesModel, MulticlassBoostedTrees, fit_together
 from devicelens.ml.folds import stratified_folds
+from devicelens.ml.linear import OneVsRestLinearSVM
 from devicelens.ml.metrics import log_loss
 from devicelens.ml.pca import CenteredPCA
 from devicelens.ml.selection import keep_important
@@ -90,3 +92,35 @@ def test_boosting_splits_between_any_two_of_many_values(spark):
     df = spark.range(6000).select(F.col("id").cast("int").alias("x"), (F.col("id") > 3456).cast("int").alias("label"))
     model = MulticlassBoostedTrees(num_stages=1, max_depth=1).fit(df, ["x"], 2)
     assert [tree.splits[0][1] for tree in model.trees[0]] == [3456.5, 3456.5]
+
+
+def test_boosting_fits_grown_together_equal_separate_ones(spark):
+    first, _ = _toy(spark, n=300, seed=3)
+    second, _ = _toy(spark, n=200, seed=4)
+    candidates = [MulticlassBoostedTrees(num_stages=3, learning_rate=rate, min_leaf=leaf, checkpoint_interval=2)
+                  for rate, leaf in ((0.3, 1), (0.1, 20))]
+    x = np.array([[a, b] for a in range(6) for b in range(40)], dtype=float)
+    for df, models in zip((first, second), fit_together([first, second], candidates, ["x1", "x2"], 3)):
+        for candidate, model in zip(candidates, models):
+            assert np.allclose(model.predict_proba(x), candidate.fit(df, ["x1", "x2"], 3).predict_proba(x), atol=1e-12)
+
+
+def test_svm_reaches_the_squared_hinge_optimum(spark):
+    rng = np.random.default_rng(6)
+    x = np.where(rng.random((120, 4)) < 0.4, rng.normal(size=(120, 4)).round(1), 0.0)
+    x[0] = 0.0  # a row without any entry
+    y = (x[:, 0] - x[:, 1] + rng.normal(size=120) > 0).astype(int) + (x[:, 2] > 0.8)
+    rows = [(Vectors.sparse(4, {j: float(v) for j, v in enumerate(r) if v}) if i % 2 == 0 else Vectors.dense(r), int(c))
+            for i, (r, c) in enumerate(zip(x, y))]
+    df = spark.createDataFrame(rows, ["features", "label"])
+    model = OneVsRestLinearSVM(C=1.0, tol=1e-9).fit(df, "features", 3)
+    full = np.hstack([x, np.ones((120, 1))])
+    for k in range(3):
+        sign = np.where(y == k, 1.0, -1.0)
+        w = np.zeros(5)
+        for _ in range(20000):  # plain gradient descent with a step below the inverse of the largest curvature
+            slope = -2 * full.T @ (sign * np.maximum(0, 1 - sign * (full @ w))) + np.append(w[:4], 0.0)
+            w -= slope / (1 + 2 * np.linalg.norm(full, 2) ** 2)
+        assert np.allclose(np.append(model.coefficients[k], model.intercepts[k]), w, atol=1e-5)
+    margins = np.array([r.margins for r in model.transform(df).collect()])
+    assert np.allclose(margins, full @ model.weights)
