@@ -2,12 +2,14 @@
 
 A window ``row_number() OVER (PARTITION BY g ORDER BY o)`` sends every row of
 a group to a single task, so one class holding a third of the devices would
-be ranked by one core.  Here the (g, o) key space is cut into ordered blocks
-at boundaries sampled once on the driver; each row's block is a pure
-function of its key, so recomputing any task gives the same answer.  Rows
-are ranked by a window inside their block (a block is a bounded slice of a
-group), and each block's offset is the number of rows of the same group in
-earlier blocks, from a small per-block count table.
+be ranked by one core.  Here the (g, o) key space is cut into ordered blocks;
+a row's block is a pure function of its key, so recomputing any task gives the
+same answer.  Rows are ranked by a window inside their block (a block is a
+bounded slice of a group), and each block's offset is the number of rows of the
+same group in earlier blocks, from a small per-block count table.
+
+In delivery order a block is a run of row numbers of one file.  For other keys,
+such as the values of a vocabulary, the blocks end at values sampled once.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from devicelens.operators.joins import sized_broadcast
+from devicelens.sources.tables import ORDER_COL, is_file_order
 
 ROWS_PER_BLOCK = 1_000_000
 
@@ -65,10 +68,13 @@ def rank_within_groups(df: DataFrame, group_cols: Sequence[str], order_cols: Seq
     """
     group_cols = list(group_cols)
     keys = group_cols + list(order_cols)
-    total = df.count()
-    blocks = max(1, -(-total // rows_per_block))
-    bounds = _boundaries(df, keys, blocks, total)
-    tagged = df.withColumn("_blk", _block_expr(keys, bounds))
+    if len(order_cols) == 1 and is_file_order(df, order_cols[0]):
+        place = F.col(order_cols[0])
+        block = F.struct(place["file"].alias("file"), F.floor(place["row"] / rows_per_block).alias("part"))
+    else:
+        total = df.count()
+        block = _block_expr(keys, _boundaries(df, keys, max(1, -(-total // rows_per_block)), total))
+    tagged = df.withColumn("_blk", block)
     counts = tagged.groupBy(*group_cols, "_blk").agg(F.count(F.lit(1)).alias("_blk_n"))
     before = Window.partitionBy(*group_cols).orderBy("_blk")
     counts = counts.withColumn("_offset", F.sum("_blk_n").over(before) - F.col("_blk_n"))
@@ -80,6 +86,18 @@ def rank_within_groups(df: DataFrame, group_cols: Sequence[str], order_cols: Seq
     return out.withColumn(rank_col, F.col("_local") + F.col("_offset")).drop("_blk", "_local", "_offset")
 
 
+def with_position(df: DataFrame, order_col: str = ORDER_COL, position_col: str = "position") -> DataFrame:
+    """Add the 0-based position of each row of a whole table in delivery order.
+
+    It is the row's number in its file plus the rows of the files before it, so no row is moved or sorted.
+    """
+    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    files = df.groupBy(F.col(order_col)["file"].alias("_file")).agg(F.count(F.lit(1)).alias("_rows")) \
+        .select("_file", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
+    return df.join(sized_broadcast(files), F.col(order_col)["file"] == F.col("_file")) \
+        .withColumn(position_col, F.col(order_col)["row"] + F.col("_before")).drop("_file", "_before")
+
+
 def dense_codes(values: DataFrame, value_col: str, code_col: str = "code") -> DataFrame:
     """Number the distinct non-null values of ``value_col`` 0, 1, ... in ascending order.
 

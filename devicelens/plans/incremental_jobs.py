@@ -8,56 +8,51 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from devicelens.operators.devices import listed_devices
-from devicelens.operators.ranking import rank_within_groups
+from devicelens.operators.ranking import with_position
 from devicelens.session import scratch_path
 from devicelens.sources.tables import ORDER_COL, Tables
 from devicelens.streaming.jobs import DeviceUsageState
 
 
-def slice_in_order(df: DataFrame, slices: int, order_col: str = ORDER_COL) -> DataFrame:
-    """Tag each row with its consecutive slice (0..slices-1) of delivery order."""
-    ranked = rank_within_groups(df.withColumn("_all", F.lit(0)), ["_all"], [order_col],
-                                rank_col="_rank", count_col="_total")
-    piece = F.floor((F.col("_rank") - 1) * slices / F.col("_total")).cast("int")
-    return ranked.withColumn("slice", piece).drop("_all", "_rank", "_total")
-
-
 class IncrementLog:
-    """Which increments have been applied, kept as marker files beside the state."""
+    """How many rows of the two tables have been applied, kept as names of empty files beside the state."""
 
     def __init__(self, spark: SparkSession, state_dir: str):
-        self.spark, self.dir = spark, f"{state_dir}/_increments"
-
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.dir)
-        return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-
-    def done(self, increment: int) -> bool:
-        p, fs = self._fs()
-        jvm = self.spark.sparkContext._jvm
-        return fs.exists(jvm.org.apache.hadoop.fs.Path(p, str(increment)))
-
-    def commit(self, increment: int) -> None:
-        p, fs = self._fs()
-        jvm = self.spark.sparkContext._jvm
-        fs.create(jvm.org.apache.hadoop.fs.Path(p, str(increment)), True).close()
-
-
-def apply_increments(spark: SparkSession, state: DeviceUsageState, log: IncrementLog,
-                     events: DataFrame, app_events: DataFrame, slices: int, stop_after: int | None = None) -> int:
-    """Apply the increments not yet committed, in order; returns how many were applied."""
-    applied = 0
-    for i in range(slices):
-        if log.done(i):
-            continue
-        if stop_after is not None and applied >= stop_after:
-            break
-        state.apply(events.where(F.col("slice") == i).drop("slice"),
-                    app_events.where(F.col("slice") == i).drop("slice"))
-        log.commit(i)
-        applied += 1
-    return applied
+        self.spark, self.dir = spark, f"{state_dir}/increments"
+
+    def _path(self, *names: str):
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path("/".join([self.dir, *names]))
+        return path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def applied(self) -> tuple[int, int]:
+        path, fs = self._path()
+        names = [s.getPath().getName() for s in fs.listStatus(path)] if fs.exists(path) else []
+        marks = [tuple(map(int, n.split("-"))) for n in names if n[0].isdigit()]
+        return max(marks, default=(0, 0))
+
+    def commit(self, events: int, app_events: int) -> None:
+        path, fs = self._path(f"{events}-{app_events}")
+        fs.create(path, True).close()
+
+
+def apply_increments(state: DeviceUsageState, log: IncrementLog, events: DataFrame, app_events: DataFrame,
+                     slices: int, stop_after: int | None = None) -> int:
+    """Apply the rows not yet applied, in that many consecutive slices of delivery order; returns the slices applied.
+
+    Rows that were added behind the others since the last run are among them.
+    """
+    tables, done = (events, app_events), log.applied()
+    left = [df.count() - n for df, n in zip(tables, done)]
+    if not any(left):
+        return 0
+    placed = [with_position(df) for df in tables]
+    todo = range(slices)[:stop_after]
+    for i in todo:
+        starts, ends = ([n + rows * at // slices for n, rows in zip(done, left)] for at in (i, i + 1))
+        state.apply(*[df.where((F.col("position") >= a) & (F.col("position") < b)).drop("position", ORDER_COL)
+                      for df, a, b in zip(placed, starts, ends)])
+        log.commit(*ends)
+    return len(todo)
 
 
 def device_feature_upsert(spark: SparkSession, root: str, slices: int = 4, state_dir: str | None = None) -> DataFrame:
@@ -65,15 +60,14 @@ def device_feature_upsert(spark: SparkSession, root: str, slices: int = 4, state
 
     device_events and app_events are cut into consecutive slices of their
     delivery order; each slice updates the stored table by device_id, and the
-    final table equals a full rebuild.  Re-running resumes after the last
-    committed slice; replaying a slice changes nothing.
+    final table equals a full rebuild.  With a kept ``state_dir`` a run goes on
+    after the last committed slice; replaying a slice changes nothing.
     """
     t = Tables(spark, root)
     state_dir = state_dir or scratch_path(spark, "device_features", uuid.uuid4().hex)
-    events = slice_in_order(t.device_events(ordered=True), slices).checkpoint()
-    app_events = slice_in_order(t.app_events(ordered=True), slices).checkpoint()
     state = DeviceUsageState(spark, state_dir, t.app_labels())
-    apply_increments(spark, state, IncrementLog(spark, state_dir), events, app_events, slices)
+    apply_increments(state, IncrementLog(spark, state_dir), t.device_events(ordered=True), t.app_events(ordered=True),
+                     slices)
     devices = listed_devices(t.train_devices(), t.test_devices()).select("device_id")
     out = devices.join(state.result(), "device_id", "left")
     return out.select("device_id", F.coalesce(F.col("events"), F.lit(0)).cast("bigint").alias("event_count"),

@@ -13,6 +13,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Declared column types of the eight tables: device ids stay text, age is a
 # tinyint, event / app / label ids are bigints, flags are ints.
@@ -65,6 +66,12 @@ def with_file_order(df: DataFrame, name: str = ORDER_COL) -> DataFrame:
     return df.select("*", file_order_column().alias(name))
 
 
+def is_file_order(df: DataFrame, name: str = ORDER_COL) -> bool:
+    """Whether a column holds the delivery order taken at a scan."""
+    kind = df.schema[name].dataType
+    return isinstance(kind, StructType) and kind.names == ["file", "row"]
+
+
 def cast_declared(df: DataFrame, name: str) -> DataFrame:
     """Cast the declared columns by name; other columns pass through unchanged."""
     declared = dict(DECLARED_TYPES.get(name, []))

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from devicelens.operators import usage as U
-from devicelens.session import ensure_checkpoint_dir
 from devicelens.sources.tables import DECLARED_TYPES
 from devicelens.streaming.keyed_table import KeyedTable
 
@@ -86,62 +85,46 @@ def event_app_counts(spark: SparkSession, landing_dir: str, table_path: str, che
 class DeviceUsageState:
     """Incremental device-level app usage from event and app-event increments.
 
-    Three keyed tables hold the state: events (event_id -> device_id), app
-    pairs ((event_id, app_id) -> any active), and the per-device result.  An
-    increment is merged into the first two idempotently (first device wins,
-    flags are OR-ed), then every device the increment touches is recomputed
-    from the stored state, so the result equals a full rebuild whatever the
-    order in which event and app rows arrive.
+    Three keyed tables hold the state: (event_id, device_id), app pairs
+    ((event_id, app_id) -> any active), and the per-device result.  An
+    increment is merged into the first two idempotently (flags are OR-ed),
+    then every device it touches is computed anew from the stored state.  So
+    the result equals a full rebuild whatever the order in which event and app
+    rows arrive, and a replay after a stop between two writes mends the rest.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str, app_labels: DataFrame, buckets: int = 16):
         self.spark = spark
-        self.events = KeyedTable(spark, f"{state_dir}/events", ["event_id"], buckets)
+        self.events = KeyedTable(spark, f"{state_dir}/events", ["event_id", "device_id"], buckets)
         self.pairs = KeyedTable(spark, f"{state_dir}/pairs", ["event_id", "app_id"], buckets)
         self.devices = KeyedTable(spark, f"{state_dir}/devices", ["device_id"], buckets)
         self.weights = U.app_label_weights(app_labels).select("app_id", "label_rows")
 
     def apply(self, events: DataFrame | None, app_events: DataFrame | None) -> None:
-        ensure_checkpoint_dir(self.spark)
-        touched_events = []
+        touched = []
         if events is not None:
-            new = events.select("event_id", "device_id").distinct()
-            if self.events.exists():
-                known = self.events.read_buckets(self.events.buckets_of(new.select("event_id"))).drop("_bucket")
-                new = new.join(known.select("event_id"), "event_id", "left_anti")
-            new = new.checkpoint()  # fixed before the table it was compared with changes
-            self.events.upsert(new)
-            # all events of the increment, so that a replay after a stop between two writes loses no device
-            touched_events.append(events.select("event_id").distinct())
+            self.events.upsert(events.select("event_id", "device_id").dropna().distinct())
+            touched.append(events.select("event_id"))
         if app_events is not None:
-            inc = app_events.groupBy("event_id", "app_id").agg(
-                F.max((F.col("is_active") == 1).cast("int")).alias("is_active"))
-            if self.pairs.exists():
-                old = self.pairs.read_buckets(self.pairs.buckets_of(inc.select("event_id", "app_id"))).drop("_bucket")
-                inc = inc.unionByName(old.join(inc.select("event_id", "app_id"), ["event_id", "app_id"], "left_semi")) \
-                    .groupBy("event_id", "app_id").agg(F.max("is_active").alias("is_active"))
-            inc = inc.checkpoint()
-            self.pairs.upsert(inc)
-            touched_events.append(inc.select("event_id"))
-        if not touched_events or not self.events.exists():
-            return
-        touched = touched_events[0]
-        for t in touched_events[1:]:
-            touched = touched.unionByName(t)
-        ev = self.events.read()
-        devices = ev.join(touched.distinct(), "event_id", "left_semi").select("device_id").distinct()
-        self.devices.upsert(self._recompute(devices))
+            new = app_events.select("event_id", "app_id", (F.col("is_active") == 1).cast("int").alias("is_active"))
+            old = self.pairs.read_matching(new)
+            merged = new if old is None else new.unionByName(old)
+            self.pairs.upsert(merged.groupBy("event_id", "app_id").agg(F.max("is_active").alias("is_active")))
+            touched.append(app_events.select("event_id"))
+        if touched and self.events.exists():
+            touched = touched[0] if len(touched) == 1 else touched[0].unionByName(touched[1])
+            devices = self.events.read().join(touched, "event_id", "left_semi").select("device_id").distinct()
+            self.devices.upsert(self._recompute(devices))
 
     def _recompute(self, devices: DataFrame) -> DataFrame:
         ev = self.events.read().join(devices, "device_id", "left_semi")
-        pairs = self.pairs.read() if self.pairs.exists() else None
-        if pairs is None:
+        if not self.pairs.exists():
             return ev.groupBy("device_id").agg(F.count(F.lit(1)).alias("events"),
                                                F.lit(0).cast("bigint").alias("app_rows"),
                                                F.lit(0).cast("bigint").alias("active_rows"))
-        p = pairs.join(self.weights, "app_id", "left").select(
-            "event_id", F.coalesce("label_rows", F.lit(1)).alias("rows"), "is_active")
-        per_event = p.groupBy("event_id").agg(
+        pairs = self.pairs.read().join(ev, "event_id", "left_semi").join(self.weights, "app_id", "left") \
+            .select("event_id", F.coalesce("label_rows", F.lit(1)).alias("rows"), "is_active")
+        per_event = pairs.groupBy("event_id").agg(
             F.sum("rows").alias("app_rows"),
             F.sum(F.when(F.col("is_active") == 1, F.col("rows")).otherwise(0)).alias("active_rows"))
         return ev.join(per_event, "event_id", "left").groupBy("device_id").agg(

@@ -1,46 +1,88 @@
-"""A Parquet table keyed by columns and updated in place by key.
+"""A Parquet table keyed by columns and updated by key, one version at a time.
 
-Rows are spread over ``buckets`` partitions by a hash of the key.  An upsert
-rewrites only the buckets its keys fall in (dynamic partition overwrite):
-the touched buckets are read, rows whose key is updated are replaced, and
-the new bucket contents are written back.  The merged rows are checkpointed
-to the shared folder first, so the write never reads the files it replaces.
+Rows are spread over ``buckets`` folders by a hash of the key.  An upsert
+writes the buckets its keys fall in to a new folder and then adds a version
+file that names the current folder of every bucket.  Files in use are never
+changed, so a stop at any point leaves the last version whole, and whoever
+reads it meanwhile can finish.
 
 Upserts carry absolute values (a key's full new row), so applying the same
-update twice leaves the table unchanged: a micro-batch replayed after a
-failure is harmless.
+update twice leaves the table unchanged.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from devicelens.session import ensure_checkpoint_dir
-
-BUCKET = "_bucket"
+BUCKET, WRITE = "_bucket", "_write"
 
 
 class KeyedTable:
+    """One writer at a time; any number of readers.
+
+    Folders that this object wrote are removed once two newer versions do without them.
+    """
+
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], buckets: int = 16):
-        self.spark, self.path, self.keys, self.buckets = spark, path, list(keys), buckets
+        self.spark, self.path, self.keys, self.buckets = spark, path.rstrip("/"), list(keys), buckets
+        self._written: list[str] = []
 
     def _bucket(self) -> F.Column:
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
 
+    def _hadoop(self, *names: str):
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path("/".join([self.path, *names]))
+        return path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _version(self) -> tuple[int, dict[str, str]]:
+        """Number of the current version (0: none yet) and the folder of each bucket that has rows."""
+        path, fs = self._hadoop("versions")
+        names = [s.getPath().getName() for s in fs.listStatus(path)] if fs.exists(path) else []
+        last = max((int(n) for n in names if n.isdigit()), default=0)
+        if not last:
+            return 0, {}
+        path, fs = self._hadoop("versions", str(last))
+        stream = fs.open(path)
+        try:
+            return last, json.loads(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
+    def _commit(self, version: int, folders: dict[str, str]) -> None:
+        draft, fs = self._hadoop("versions", f"draft-{uuid.uuid4().hex}")
+        stream = fs.create(draft)
+        stream.write(json.dumps(folders).encode())
+        stream.close()
+        if not fs.rename(draft, self._hadoop("versions", str(version))[0]):
+            raise RuntimeError(f"version {version} of {self.path} could not be put in place")
+
     def exists(self) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(p)
+        return self._version()[0] > 0
+
+    def _load(self, folders: dict[str, str]) -> DataFrame:
+        paths = [f"{self.path}/rows/{WRITE}={write}/{BUCKET}={bucket}" for bucket, write in folders.items()]
+        return self.spark.read.option("basePath", f"{self.path}/rows").parquet(*paths).drop(BUCKET, WRITE)
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).drop(BUCKET)
+        return self._load(self._version()[1])
+
+    def read_matching(self, keys: DataFrame) -> DataFrame | None:
+        """The rows with these keys, read from their buckets only; None if those are empty."""
+        folders = self._version()[1]
+        folders = {b: folders[b] for b in map(str, self.buckets_of(keys)) if b in folders}
+        return self._join(self._load(folders), keys, "left_semi") if folders else None
 
-    def read_buckets(self, buckets: Sequence[int]) -> DataFrame:
-        return self.spark.read.parquet(self.path).where(F.col(BUCKET).isin(list(buckets)))
+    def _join(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        """Semi or anti join on the keys, where null equals null."""
+        keys = keys.select(*[F.col(k).alias(f"_key_{k}") for k in self.keys])
+        return rows.join(keys, reduce(and_, [F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in self.keys]), how)
 
     def buckets_of(self, keys: DataFrame) -> list[int]:
         """Bucket numbers the given keys fall in (at most ``buckets`` values)."""
@@ -48,16 +90,25 @@ class KeyedTable:
 
     def upsert(self, updates: DataFrame) -> None:
         """Insert new keys and replace the rows of existing ones."""
-        ensure_checkpoint_dir(self.spark)
-        updates = updates.withColumn(BUCKET, self._bucket())
-        touched = self.buckets_of(updates.select(*self.keys))
-        if not touched:
-            return
-        if self.exists():
-            old = self.read_buckets(touched)
-            merged = old.join(updates.select(*self.keys), self.keys, "left_anti").unionByName(updates)
-        else:
-            merged = updates
-        merged = merged.checkpoint()
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(self.path))
+        updates = updates.persist()
+        try:
+            touched = [str(b) for b in self.buckets_of(updates)]
+            if not touched:
+                return
+            version, folders = self._version()
+            merged, old = updates, {b: folders[b] for b in touched if b in folders}
+            if old:
+                merged = self._join(self._load(old), updates, "left_anti").unionByName(updates)
+            write = uuid.uuid4().hex
+            merged.withColumn(BUCKET, self._bucket()).repartition(BUCKET).write.partitionBy(BUCKET) \
+                .parquet(f"{self.path}/rows/{WRITE}={write}")
+        finally:
+            updates.unpersist()
+        newer = folders | dict.fromkeys(touched, write)
+        self._commit(version + 1, newer)
+        self._written.append(write)
+        in_use = {*newer.values(), *folders.values()}
+        for done in [w for w in self._written if w not in in_use]:
+            path, fs = self._hadoop("rows", f"{WRITE}={done}")
+            fs.delete(path, True)
+            self._written.remove(done)

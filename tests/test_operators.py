@@ -7,8 +7,9 @@ import os
 from pyspark.sql import functions as F
 
 from devicelens.operators.dedup import keep_first
-from devicelens.operators.ranking import dense_codes, rank_within_groups
+from devicelens.operators.ranking import dense_codes, rank_within_groups, with_position
 from devicelens.operators.sampling import head_rows, sample_exact
+from devicelens.sources.tables import with_file_order
 from devicelens.sources.sinks import read_predictions, submission_name, write_predictions
 
 
@@ -33,6 +34,17 @@ def test_rank_within_groups_matches_sorting(spark):
             assert got[(g, o)] == (i + 1, len(os_))
 
 
+def test_delivery_order_over_files_and_blocks(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "ordered")
+    for part in range(3):
+        spark.range(part * 100, part * 100 + 100, numPartitions=1).write.parquet(f"{path}/part={part}")
+    df = with_file_order(spark.read.parquet(path)).withColumn("g", F.col("id") % 2)
+    assert all(r.position == r.id for r in with_position(df).collect())
+    ranked = rank_within_groups(df, ["g"], ["_ord"], rank_col="r", count_col="n", rows_per_block=30)
+    assert all((r.r, r.n) == (r.id // 2 + 1, 150) for r in ranked.collect())
+    assert [r.id for r in head_rows(df, 120).orderBy("position").collect()] == list(range(120))
+
+
 def test_dense_codes_binary_order(spark):
     df = spark.createDataFrame([("b",), ("a ",), ("A",), (None,), ("a",), ("b",), ("华",)], "v string")
     got = [tuple(r) for r in dense_codes(df, "v").orderBy("code").collect()]

@@ -4,6 +4,11 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
+from devicelens.plans.incremental_jobs import IncrementLog, apply_increments
+from devicelens.sources.tables import with_file_order
 from devicelens.streaming.jobs import DeviceUsageState
 from devicelens.streaming.keyed_table import KeyedTable
 
@@ -33,3 +38,60 @@ def test_device_usage_any_arrival_order(spark, scratch_dir):
     got = sorted(tuple(r) for r in state.result().collect())
     # device 1: events 10, 11; app rows 2 + 1 + 1 = 4; active: 100 (flag seen on the repeat) 2 + 101 1 + 102 1
     assert got == [("1", 2, 4, 4), ("2", 1, 0, 0), ("5", 1, 2, 0)]
+
+
+def test_upsert_matches_null_keys(spark, scratch_dir):
+    t = KeyedTable(spark, os.path.join(scratch_dir, "nulls"), ["k", "l"], buckets=2)
+    for value in (1, 2):
+        t.upsert(spark.createDataFrame([("a", None, value), (None, None, value)], "k string, l int, v int"))
+    assert sorted(map(str, t.read().collect())) == ["Row(k='a', l=None, v=2)", "Row(k=None, l=None, v=2)"]
+
+
+def test_a_stop_between_any_two_writes_loses_nothing(spark, scratch_dir, monkeypatch):
+    labels = spark.createDataFrame([(100, 7), (100, 8)], "app_id long, label_id long")
+    events = spark.createDataFrame([(10, "1"), (11, "2")], EV)
+    apps = spark.createDataFrame([(10, 100, 1, 1), (11, 101, 1, 0)], AE)
+    later = spark.createDataFrame([(12, "1")], EV), spark.createDataFrame([(11, 100, 1, 1)], AE)
+    commit = KeyedTable._commit
+    for stop in range(3):
+        folder = os.path.join(scratch_dir, f"stopped-{stop}")
+        DeviceUsageState(spark, folder, labels, buckets=2).apply(events, apps)
+        left = [stop]
+
+        def stopping(table, *args):
+            if not left[0]:
+                raise InterruptedError
+            left[0] -= 1
+            commit(table, *args)
+
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(KeyedTable, "_commit", stopping)
+            DeviceUsageState(spark, folder, labels, buckets=2).apply(*later)
+        state = DeviceUsageState(spark, folder, labels, buckets=2)
+        assert sorted(map(tuple, state.result().collect())) == [("1", 1, 2, 2), ("2", 1, 1, 0)]
+        state.apply(*later)
+        assert sorted(map(tuple, state.result().collect())) == [("1", 2, 2, 2), ("2", 1, 3, 2)]
+
+
+def test_increments_resume_and_pick_up_new_files(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "growing")
+
+    def deliver(part):
+        ids = spark.range(part * 20, part * 20 + 20, numPartitions=1)
+        ids.select(F.col("id").alias("event_id"), (F.col("id") % 3).cast("string").alias("device_id")) \
+            .write.parquet(f"{root}/events/part={part}")
+        ids.select(F.col("id").alias("event_id"), F.lit(5).cast("long").alias("app_id"), F.lit(1).alias("is_installed"),
+                   F.lit(1).alias("is_active")).write.parquet(f"{root}/apps/part={part}")
+
+    def run(**options):
+        state = DeviceUsageState(spark, f"{root}/state", spark.createDataFrame([], "app_id long, label_id long"), buckets=2)
+        tables = [with_file_order(spark.read.parquet(f"{root}/{name}")) for name in ("events", "apps")]
+        applied = apply_increments(state, IncrementLog(spark, f"{root}/state"), *tables, slices=3, **options)
+        return applied, sorted((r.device_id, r.events, r.app_rows) for r in state.result().collect())
+
+    deliver(0)
+    assert run(stop_after=1) == (1, [("0", 2, 2), ("1", 2, 2), ("2", 2, 2)])
+    assert run() == (3, [("0", 7, 7), ("1", 7, 7), ("2", 6, 6)])
+    assert run()[0] == 0
+    deliver(1)
+    assert run() == (3, [("0", 14, 14), ("1", 13, 13), ("2", 13, 13)])
