@@ -232,6 +232,14 @@ def model_save_and_score(spark: SparkSession, root: str, out_dir: str | None = N
     return probs_to_columns(loaded.transform(test), classes)
 
 
+def save_device_model(spark: SparkSession, root: str, path: str) -> list[str]:
+    """Fit boosting on brand, model and event count of all train devices and save it; returns the classes."""
+    data, classes = training_frame(Tables(spark, root), with_events=True)
+    [[model]] = fit_brand_models([data], [MulticlassBoostedTrees()], len(classes), ["event_count"])
+    model.save(path)
+    return classes
+
+
 # ---------------------------------------------------------------- families and stacking
 
 FAMILIES = ["brand", "events"]

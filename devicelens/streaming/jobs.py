@@ -28,8 +28,9 @@ def read_stream(spark: SparkSession, landing_dir: str, name: str, files_per_batc
             .parquet(landing_dir))
 
 
-def _start(df: DataFrame, checkpoint: str, trigger: dict | None, mode: str = "update", sink=None,
-           path: str | None = None) -> StreamingQuery:
+def start_query(df: DataFrame, checkpoint: str, trigger: dict | None, mode: str = "update", sink=None,
+                path: str | None = None) -> StreamingQuery:
+    """Start a query into a sink function, or into the Parquet folder ``path``."""
     w = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     w = w.trigger(**(trigger or {"availableNow": True}))
     if sink is not None:
@@ -48,7 +49,7 @@ def device_event_counts(spark: SparkSession, landing_dir: str, table_path: str,
     events = read_stream(spark, landing_dir, "device_events").select("event_id", "device_id")
     counts = events.dropDuplicates(["event_id"]).groupBy("device_id").agg(F.count(F.lit(1)).alias("events"))
     table = KeyedTable(spark, table_path, ["device_id"])
-    return _start(counts, checkpoint, trigger, sink=lambda batch, _: table.upsert(batch))
+    return start_query(counts, checkpoint, trigger, sink=lambda batch, _: table.upsert(batch))
 
 
 def event_dedup(spark: SparkSession, landing_dir: str, table_path: str, checkpoint: str,
@@ -59,7 +60,7 @@ def event_dedup(spark: SparkSession, landing_dir: str, table_path: str, checkpoi
     dedup state remembers every event id, so a restart never writes an event twice.
     """
     events = read_stream(spark, landing_dir, "device_events")
-    return _start(events.dropDuplicates(["event_id"]), checkpoint, trigger, mode="append", path=table_path)
+    return start_query(events.dropDuplicates(["event_id"]), checkpoint, trigger, mode="append", path=table_path)
 
 
 def event_app_counts(spark: SparkSession, landing_dir: str, table_path: str, checkpoint: str,
@@ -79,7 +80,7 @@ def event_app_counts(spark: SparkSession, landing_dir: str, table_path: str, che
         F.count_if(F.col("tag") == "active").alias("active_apps"),
         F.count_if(F.col("tag") == "installed").alias("installed_apps"))
     table = KeyedTable(spark, table_path, ["event_id"])
-    return _start(counts, checkpoint, trigger, sink=lambda batch, _: table.upsert(batch))
+    return start_query(counts, checkpoint, trigger, sink=lambda batch, _: table.upsert(batch))
 
 
 class DeviceUsageState:
@@ -156,4 +157,4 @@ def app_usage(spark: SparkSession, events_dir: str, app_events_dir: str, app_lab
         state.apply(batch.where(F.col("kind") == "event"), batch.where(F.col("kind") == "app"))
         batch.unpersist()
 
-    return _start(ev.unionByName(ae), checkpoint, trigger, mode="append", sink=sink)
+    return start_query(ev.unionByName(ae), checkpoint, trigger, mode="append", sink=sink)

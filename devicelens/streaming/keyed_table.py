@@ -100,7 +100,8 @@ class KeyedTable:
             if old:
                 merged = self._join(self._load(old), updates, "left_anti").unionByName(updates)
             write = uuid.uuid4().hex
-            merged.withColumn(BUCKET, self._bucket()).repartition(BUCKET).write.partitionBy(BUCKET) \
+            # a bucket too large for one task is split over several
+            merged.withColumn(BUCKET, self._bucket()).hint("rebalance", F.col(BUCKET)).write.partitionBy(BUCKET) \
                 .parquet(f"{self.path}/rows/{WRITE}={write}")
         finally:
             updates.unpersist()

@@ -11,6 +11,7 @@ from devicelens.plans.incremental_jobs import IncrementLog, apply_increments
 from devicelens.sources.tables import with_file_order
 from devicelens.streaming.jobs import DeviceUsageState
 from devicelens.streaming.keyed_table import KeyedTable
+from devicelens.streaming.scoring import DeviceScores
 
 EV = "event_id long, device_id string"
 AE = "event_id long, app_id long, is_installed int, is_active int"
@@ -95,3 +96,25 @@ def test_increments_resume_and_pick_up_new_files(spark, scratch_dir):
     assert run()[0] == 0
     deliver(1)
     assert run() == (3, [("0", 14, 14), ("1", 13, 13), ("2", 13, 13)])
+
+
+class ShowFeatures:
+    """Stands in for a model: its probabilities are the features themselves."""
+
+    def transform(self, df):
+        return df.withColumn("probs", F.array(F.coalesce(F.length("phone_brand"), F.lit(-1)), "event_count"))
+
+
+def test_scores_follow_brand_rows_and_events(spark, scratch_dir):
+    devices = spark.createDataFrame([("1",), ("2",), ("3",)], "device_id string")
+    scores = DeviceScores(spark, os.path.join(scratch_dir, "scores"), devices, ShowFeatures(), buckets=2)
+    brands = lambda *rows: spark.createDataFrame(rows, "device_id string, phone_brand string, device_model string, _ord int")
+    events = lambda *rows: spark.createDataFrame(rows, EV)
+    found = lambda: {r.device_id: tuple(r.probs) for r in scores.scores.read().collect()}
+    scores.apply(brands(), events((1, "2"), (2, "9")))
+    assert found() == {"1": (-1, 0), "2": (-1, 1), "3": (-1, 0)}
+    for _ in range(2):  # the second time is a replay
+        scores.apply(brands(("1", "ab", "x", 2), ("1", "abc", "x", 1)), events((1, "2"), (3, "2"), (3, "2")))
+        assert found() == {"1": (3, 0), "2": (-1, 2), "3": (-1, 0)}
+    scores.apply(brands(("1", "later", "x", 3), ("2", None, "x", 4)), events((4, "1")))
+    assert found() == {"1": (3, 1), "2": (-1, 2), "3": (-1, 0)}
