@@ -1,9 +1,12 @@
 """Near-duplicate vectors through a pivot-permutation index.
 
 A vector is described by its nearest pivots in order. Each pivot has an inverted list of the vectors that
-name it. Two vectors of a list are candidates if they share enough pivots, and linked if their cosine then
-proves high enough. A pair is looked at in the list of the smallest pivot it shares and in no other. Lists
-with many entries are dealt in pairs of blocks, so a dense region is spread over many tasks.
+name it. Two vectors of a list are linked if their cosine is high enough. A pair counts in the list of the
+smallest pivot it shares and in no other. Lists with many entries are dealt in pairs of blocks, so a dense
+region is spread over many tasks.
+
+No two pivots lie close together. Near copies then see the same few pivots well apart and name the same ones,
+however many copies there are; among many pivots inside their own group each would name others.
 """
 
 from __future__ import annotations
@@ -28,15 +31,28 @@ def nearest_pivots(rows: np.ndarray, pivots: np.ndarray, named: int) -> np.ndarr
     return np.take_along_axis(some, np.argsort(-np.take_along_axis(near, some, 1), axis=1, kind="stable"), 1)
 
 
-def vector_links(distinct: DataFrame, vector: str, count: int, min_cosine: float, named: int, shared: int,
+def spread_out(rows: np.ndarray, at_most: int, max_cosine: float = 0.5) -> np.ndarray:
+    """The first at_most unit rows whose cosine to every row taken before them is max_cosine or less."""
+    kept = rows[:0]
+    for start in range(0, len(rows), 256):
+        part = rows[start:start + 256]
+        part = part[(part @ kept.T).max(1, initial=-1) <= max_cosine]
+        close, taken = part @ part.T > max_cosine, np.zeros(len(part), bool)
+        for i in range(len(part)):
+            taken[i] = not close[i, taken].any()
+        kept = np.concatenate([kept, part[taken]])
+    return kept[:at_most]
+
+
+def vector_links(distinct: DataFrame, vector: str, count: int, min_cosine: float, named: int,
                  pivots_per_row: float = 0.005) -> DataFrame:
     """(node, links, root) once for each block pair in which a node has links.
 
     links adds up the ``copies`` of the linked nodes; root is the smallest node reached inside the block pair.
-    The number of pivots grows with the rows, up to 4,096; they are a sample of the vectors.
+    The number of pivots grows with the rows, up to 4,096; they are spread-out vectors of a sample.
     """
-    pivots = sample_rows(distinct, vector, int(np.clip(count * pivots_per_row, 64, 4_096)), count)
-    shared = min(shared, len(pivots))
+    wanted = int(np.clip(count * pivots_per_row, 64, 4_096))
+    pivots = spread_out(sample_rows(distinct, vector, 2 * wanted, count), wanted)
 
     def describe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -63,22 +79,22 @@ def vector_links(distinct: DataFrame, vector: str, count: int, min_cosine: float
         rows, copies = unit_rows(frame[vector]), frame["copies"].to_numpy()
         names = np.zeros((len(rows), len(pivots)), np.float32)
         names[np.arange(len(rows))[:, None], np.stack(frame["pivots"].to_numpy())] = 1
+        earlier = names[:, :pivot][:, names[:, :pivot].any(0)]
         second = frame["second"].to_numpy(bool)
         left, right = (np.arange(len(rows)),) * 2 if i == j else (np.flatnonzero(~second), np.flatnonzero(second))
         links, labels = np.zeros(len(rows), np.int64), np.arange(len(rows))
         for start in range(0, len(left) if len(right) else 0, 256):
             part = left[start:start + 256]
-            a, b = np.nonzero((names[part] @ names[right].T >= shared) & (rows[part] @ rows[right].T >= min_cosine))
-            a, b = part[a], right[b]
+            near = rows[part] @ rows[right].T >= min_cosine
             if i == j:
-                a, b = a[a < b], b[a < b]
-            for at in range(0, len(a), 65_536):
-                x, y = a[at:at + 65_536], b[at:at + 65_536]
-                new = ~((names[x, :pivot] * names[y, :pivot]).any(1)) if pivot else np.ones(len(x), bool)
-                x, y = x[new], y[new]
-                np.add.at(links, x, copies[y])
-                np.add.at(links, y, copies[x])
-                labels = join_labels(labels, x, y)
+                near &= part[:, None] < right
+            some = near.any(1)
+            part, near = part[some], near[some]
+            near &= earlier[part] @ earlier[right].T == 0
+            links[part] += near @ copies[right]
+            links[right] += copies[part] @ near
+            a, b = np.nonzero(near & (labels[part][:, None] != labels[right]))
+            labels = join_labels(labels, part[a], right[b])
         node = frame["node"].to_numpy()
         return pd.DataFrame({"node": node, "links": links, "root": node[labels]})[links > 0]
 
@@ -86,7 +102,7 @@ def vector_links(distinct: DataFrame, vector: str, count: int, min_cosine: float
 
 
 def near_duplicate_vectors(vectors: DataFrame, vec_id: str = "vec_id", vector: str = "embedding",
-                           min_cosine: float = 0.9, named: int = 12, shared: int = 3) -> DataFrame:
+                           min_cosine: float = 0.9, named: int = 12) -> DataFrame:
     """The columns of vectors, and n_links, component_id and kept (the id is its component's smallest).
 
     Equal vectors are linked without a search. Vectors that are null, zero or hold null or non-finite
@@ -97,7 +113,7 @@ def near_duplicate_vectors(vectors: DataFrame, vec_id: str = "vec_id", vector: s
     distinct = distinct.withColumn("node", F.monotonically_increasing_id())
     if not (count := distinct.count()):
         return vectors.withColumns({"n_links": F.lit(0).cast("long"), "component_id": F.col(vec_id), "kept": F.lit(True)})
-    found = cut(vector_links(distinct, vector, count, min_cosine, named, shared))
+    found = cut(vector_links(distinct, vector, count, min_cosine, named))
     roots = connected_components(vectors.sparkSession, found.select(F.col("node").alias("a"), F.col("root").alias("b")))
     roots = roots.select(F.col("node").alias("_node"), F.col("root").alias("_root"))
     links = found.groupBy(F.col("node").alias("_linked")).agg(F.sum("links").alias("_links"))

@@ -114,6 +114,20 @@ def test_vector_groups_match_all_pairs(spark):
     assert embedding_dedup.near_duplicate_vectors(vectors.limit(0)).count() == 0
 
 
+def test_a_large_group_keeps_all_its_links(spark):
+    """Half of the vectors are near copies, so over 100 of 300 sampled ones lie in their group."""
+    rng = np.random.default_rng(6)
+    rows = rng.normal(size=(3_000, 64))
+    rows[::2] = rows[0] + rng.normal(size=(1_500, 64)) * np.linalg.norm(rows[0]) / 8 * 0.23
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    distinct = spark.createDataFrame([(i, 1, r.tolist()) for i, r in enumerate(rows)], "node long, copies long, embedding array<double>")
+    found = embedding_dedup.vector_links(distinct, "embedding", len(rows), min_cosine=0.9, named=12, pivots_per_row=0.1)
+    got = {r["node"]: r["n"] for r in found.groupBy("node").agg({"links": "sum"}).toDF("node", "n").collect()}
+    want = (rows @ rows.T >= 0.9).sum(1) - 1
+    assert want.sum() > 1_000_000
+    assert [got.get(i, 0) for i in range(len(rows))] == want.tolist()
+
+
 def test_neighbours_match_brute_force(spark):
     vectors, rows, n = odd_vectors(spark)
     sound = rows[:n] + rows[-1:]
