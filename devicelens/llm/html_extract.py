@@ -3,7 +3,8 @@
 A page is read as blocks of text, each with its path of tags from the root. For every path the length of
 its text and the punctuation in it are added up and set against the number of its blocks. The two ratios
 are smoothed over neighbouring blocks and multiplied; paths above a threshold hold content. The main text
-is what lies in the innermost element that holds most of the content, without the parts whose tags or names mark them as menus, adverts, comments and the like. A name
+is what lies in the innermost article that holds most of the content, or else in the smallest element around
+all content, without the parts whose tags or names mark them as menus, adverts, comments and the like. A name
 does not count against an element that holds the article or most of the content.
 """
 
@@ -181,21 +182,22 @@ def main_text(page: str | None) -> str:
     weight = content_weights(found)
     held: dict[int, float] = defaultdict(float)
     order: dict[int, int] = {}
-    for (elements, _, _), w in zip(found, weight):
-        for depth, element in enumerate(elements):
+    articles = set()
+    for (elements, path, _), w in zip(found, weight):
+        for depth, (element, tag) in enumerate(zip(elements, path.split("/"))):
             held[element] += w
             order[element] = depth
-    marked = {element for elements, path, _ in found for element, tag in zip(elements, path.split("/"))
-              if tag in ("article", "main")}
-    whole = max(sum(weight), 1e-9)
-    # the deepest element that still holds most content, but never less than an article around it
-    inner = [e for e in held if held[e] >= 0.7 * whole]
+            if tag in ("article", "main"):
+                articles.add(element)
+    whole = sum(weight)
+    inner = [e for e in articles if held[e] >= 0.7 * max(whole, 1e-9)]
+    if not inner:  # lengths are whole numbers, so their sums are exact
+        inner = [e for e in held if whole and held[e] == whole]
     if not inner:
         return "\n".join(text for *_, text in found)
-    best = max(inner, key=lambda e: (e in marked, order[e]))
-    if best not in marked:  # a single paragraph is not the text: take what lies beside it too
-        chain = next(elements for elements, *_ in found if best in elements)
-        path = next(path for elements, path, _ in found if best in elements).split("/")
+    best = max(inner, key=order.get)
+    if best not in articles:  # a single paragraph is not the text: take what lies beside it too
+        chain, path = next((elements, path.split("/")) for elements, path, _ in found if best in elements)
         at = chain.index(best)
         while at and path[at] in ("p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "ul", "ol", "blockquote", "pre"):
             at -= 1
