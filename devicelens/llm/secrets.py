@@ -2,8 +2,7 @@
 
 Every run of key-like characters with a digit is a candidate. A small convolutional network reads the
 candidate with the characters around it. It learns from the findings of the rules. Its threshold lies half-way between the
-highest that still finds a stated share of held-out findings and the other candidates below that, and at
-0.5 at least. Spans it accepts are added; spans of the rules always stay.
+highest that still finds a stated share of held-out findings and the other candidates below that. Spans it accepts are added; spans of the rules always stay.
 """
 
 from __future__ import annotations
@@ -139,7 +138,7 @@ def fit(found: list[str], other: list[str], recall: float = 0.98, epochs: int =
     net.scale = float(min(np.geomspace(0.05, 5, 40), key=lambda s: np.logaddexp(0, -s * z * held).mean()))
     highest = np.sort(net.scores(yes_held))[int((1 - recall) * len(yes_held))]
     below = net.scores(no_held)
-    net.threshold = float(max(0.5, (highest + below[below < highest].max(initial=0)) / 2))
+    net.threshold = float((highest + below[below < highest].max(initial=0)) / 2)
     return net
 
 
