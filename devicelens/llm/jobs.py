@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import posixpath
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from devicelens.llm import (embedding_dedup, html_extract, language_id, licenses, mixing, nearest_neighbours, packing,
-                            secrets, simhash, toxicity)
+                            secrets, simhash, token_files, toxicity)
+from devicelens.llm.common import cut
+from devicelens.session import checkpoint_root
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -87,3 +92,14 @@ def document_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Groups of near-duplicate documents by SimHash."""
     found = simhash.near_duplicates(read(spark, root, "documents").select("doc_id", "text"))
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def written_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Write the token ids of all documents to files, in ascending order of id, and describe what the files hold."""
+    folder = posixpath.join(checkpoint_root(spark), f"tokens-{uuid.uuid4().hex}")
+    token_files.write_token_files(read(spark, root, "documents"), folder)
+    found = cut(token_files.read_token_files(spark, folder).select(
+        "file", F.col("key").alias("doc_id"), "start", (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32")))
+    return found.join(token_files.file_offsets(found, "n_tokens"), "file") \
+        .select("doc_id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids_crc32")
