@@ -2,88 +2,60 @@
 
 A window ``row_number() OVER (PARTITION BY g ORDER BY o)`` sends every row of
 a group to a single task, so one class holding a third of the devices would
-be ranked by one core.  Here the (g, o) key space is cut into ordered blocks;
-a row's block is a pure function of its key, so recomputing any task gives the
-same answer.  Rows are ranked by a window inside their block (a block is a
-bounded slice of a group), and each block's offset is the number of rows of the
-same group in earlier blocks, from a small per-block count table.
+be ranked by one core.  Here the (g, o) key space is cut into ordered blocks.
+Rows are ranked inside their block, and each block's offset is the number of
+rows of the same group in earlier blocks, from a small per-block count table.
 
 In delivery order a block is a run of row numbers of one file.  For other keys,
-such as the values of a vocabulary, the blocks end at values sampled once.
+such as the values of a vocabulary, a block is a partition of a range-partitioned
+sort, written to the checkpoint folder so that a lost task cannot move its ends.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from devicelens.operators.joins import sized_broadcast
+from devicelens.session import ensure_checkpoint_dir
 from devicelens.sources.tables import ORDER_COL, is_file_order
 
 ROWS_PER_BLOCK = 1_000_000
 
 
-def _boundaries(df: DataFrame, keys: Sequence[str], blocks: int, total: int) -> list:
-    """About ``blocks - 1`` sorted key values that cut the table into equal blocks."""
-    if blocks <= 1 or total == 0:
-        return []
-    fraction = min(1.0, 50.0 * blocks / total)
-    sample = df.select(F.struct(*[F.col(k) for k in keys]).alias("k")).sample(fraction=fraction, seed=17) \
-        .orderBy("k").collect()
-    if not sample:
-        return []
-    step = len(sample) / blocks
-    picks = [sample[int(step * i)][0] for i in range(1, blocks) if int(step * i) < len(sample)]
-    out = []
-    for p in picks:
-        if not out or p != out[-1]:
-            out.append(p)
-    return out
-
-
-def _literal(value) -> F.Column:
-    """A literal column for a sampled key value; struct values become struct literals."""
-    if isinstance(value, Row):
-        return F.struct(*[_literal(v).alias(n) for n, v in zip(value.__fields__, value)])
-    return F.lit(value)
-
-
-def _block_expr(keys: Sequence[str], bounds: list) -> F.Column:
-    key = F.struct(*[F.col(k) for k in keys])
-    if not bounds:
-        return F.lit(0)
-    lits = [F.struct(*[_literal(v).alias(k) for k, v in zip(keys, b)]) for b in bounds]
-    return sum((key > b).cast("int") for b in lits)
-
-
 def rank_within_groups(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
                        rank_col: str = "rank", count_col: str | None = None,
                        rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
-    """Add a 1-based ``rank_col`` by ``order_cols`` inside each group.
+    """Add a 1-based ``rank_col`` by ``order_cols`` inside each group; null is a group of its own.
 
-    ``order_cols`` must be unique within a group.  With ``count_col`` the
-    group size is added too.  An empty ``group_cols`` ranks the whole table.
+    Rows with equal ``order_cols`` get different ranks, in no promised order.  With ``count_col`` the
+    group size is added too.  An empty ``group_cols`` ranks the whole table.  ``rows_per_block`` sizes
+    the blocks of delivery order.
     """
-    group_cols = list(group_cols)
-    keys = group_cols + list(order_cols)
+    groups, keys = list(group_cols), [*group_cols, *order_cols]
     if len(order_cols) == 1 and is_file_order(df, order_cols[0]):
         place = F.col(order_cols[0])
         block = F.struct(place["file"].alias("file"), F.floor(place["row"] / rows_per_block).alias("part"))
+        tagged = df.withColumn("_blk", block)
+        inside = F.row_number().over(Window.partitionBy(*groups, "_blk").orderBy(*order_cols))
+        placed, first = tagged.withColumn("_at", inside), F.lit(1)
     else:
-        total = df.count()
-        block = _block_expr(keys, _boundaries(df, keys, max(1, -(-total // rows_per_block)), total))
-    tagged = df.withColumn("_blk", block)
-    counts = tagged.groupBy(*group_cols, "_blk").agg(F.count(F.lit(1)).alias("_blk_n"))
-    before = Window.partitionBy(*group_cols).orderBy("_blk")
-    counts = counts.withColumn("_offset", F.sum("_blk_n").over(before) - F.col("_blk_n"))
-    if count_col:
-        counts = counts.withColumn(count_col, F.sum("_blk_n").over(Window.partitionBy(*group_cols)))
-    counts = counts.drop("_blk_n")
-    local = F.row_number().over(Window.partitionBy(*group_cols, "_blk").orderBy(*order_cols))
-    out = tagged.withColumn("_local", local).join(sized_broadcast(counts), [*group_cols, "_blk"], "inner")
-    return out.withColumn(rank_col, F.col("_local") + F.col("_offset")).drop("_blk", "_local", "_offset")
+        ensure_checkpoint_dir(df.sparkSession)
+        # The id is the partition's number, shifted, plus the row's number in the sorted partition.
+        ordered = df.repartitionByRange(*keys).sortWithinPartitions(*keys) \
+            .withColumn("_at", F.monotonically_increasing_id()).checkpoint()
+        placed = tagged = ordered.withColumn("_blk", F.shiftright("_at", 33))
+        first = F.min("_at")
+    counts = tagged.groupBy(*groups, "_blk").agg(F.count(F.lit(1)).alias("_blk_n"), first.alias("_first"))
+    counts = counts.withColumn("_offset", F.sum("_blk_n").over(Window.partitionBy(*groups).orderBy("_blk")) - F.col("_blk_n"))
+    size = [F.sum("_blk_n").over(Window.partitionBy(*groups)).alias(count_col)] if count_col else []
+    counts = counts.select(*[F.col(c).alias(f"_of_{c}") for c in [*groups, "_blk"]], "_first", "_offset", *size)
+    same = [placed[c].eqNullSafe(counts[f"_of_{c}"]) for c in [*groups, "_blk"]]
+    out = placed.join(sized_broadcast(counts), same)
+    return out.withColumn(rank_col, F.col("_at") - F.col("_first") + 1 + F.col("_offset")) \
+        .drop("_blk", "_at", "_first", "_offset", *[f"_of_{c}" for c in [*groups, "_blk"]])
 
 
 def with_position(df: DataFrame, order_col: str = ORDER_COL, position_col: str = "position") -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from devicelens.operators.dedup import keep_first
@@ -21,10 +22,19 @@ def test_keep_first_takes_earliest_row_with_nulls_and_repeats(spark):
     assert got == {"1": ("ab", "c"), "2": ("a", "bc"), "3": ("华为", None), "-9000000000000000001": ("ab", "d")}
 
 
-def test_rank_within_groups_matches_sorting(spark):
-    rows = [(g, (i * 7919) % 1000) for g in ("a", "b", "c") for i in range(300 if g == "a" else 40)]
+@pytest.fixture
+def several_partitions(spark):
+    """Adaptive execution would join the small partitions of a test into one."""
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(name, "false")
+    yield
+    spark.conf.set(name, "true")
+
+
+def test_rank_within_groups_matches_sorting(spark, several_partitions):
+    rows = [(g, (i * 7919) % 1000) for g in ("a", "b", None) for i in range(300 if g == "a" else 40)]
     df = spark.createDataFrame(rows, "g string, o long").dropDuplicates()
-    ranked = rank_within_groups(df, ["g"], ["o"], rank_col="r", count_col="n", rows_per_block=50)
+    ranked = rank_within_groups(df, ["g"], ["o"], rank_col="r", count_col="n")
     got = {(r.g, r.o): (r.r, r.n) for r in ranked.collect()}
     by_group = {}
     for g, o in set(rows):
@@ -45,6 +55,13 @@ def test_delivery_order_over_files_and_blocks(spark, scratch_dir):
     assert [r.id for r in head_rows(df, 120).orderBy("position").collect()] == list(range(120))
 
 
+def test_dense_codes_over_several_partitions(spark, several_partitions):
+    values = spark.range(5000).select(F.hex("id").alias("v"))
+    assert dense_codes(values, "v").select(F.spark_partition_id().alias("p")).distinct().count() > 1
+    got = [r.v for r in dense_codes(values.union(values), "v").orderBy("code").collect()]
+    assert got == sorted(f"{i:X}" for i in range(5000))
+
+
 def test_dense_codes_binary_order(spark):
     df = spark.createDataFrame([("b",), ("a ",), ("A",), (None,), ("a",), ("b",), ("华",)], "v string")
     got = [tuple(r) for r in dense_codes(df, "v").orderBy("code").collect()]
