@@ -7,8 +7,8 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from devicelens.llm import (embedding_dedup, html_extract, language_id, licenses, mixing, nearest_neighbours, packing,
-                            secrets, simhash, token_files, toxicity)
+from devicelens.llm import (conversation_repair, embedding_dedup, html_extract, language_id, licenses, merkle, mixing,
+                            nearest_neighbours, packing, secrets, simhash, token_files, toxicity)
 from devicelens.llm.common import cut
 from devicelens.session import checkpoint_root
 
@@ -103,3 +103,19 @@ def written_tokens(spark: SparkSession, root: str) -> DataFrame:
         F.crc32("ids").alias("ids_crc32")))
     return found.join(token_files.file_offsets(found, "n_tokens"), "file") \
         .select("doc_id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids_crc32")
+
+
+def conversation_audit(conversations: DataFrame) -> DataFrame:
+    """Faults, cheapest repair and digest of the repaired text of every conversation."""
+    audits = cut(conversation_repair.audit_conversations(conversations))
+    return audits.join(conversation_repair.repaired_digests(conversations, audits), "conv_id")
+
+
+def verified_manifest(documents: DataFrame) -> DataFrame:
+    """The manifest of documents, and whether the text in the column ``received`` still agrees with it."""
+    head = ["doc_id", "source", "lang", "n_chars"]
+    documents = documents.select(*head, "text", merkle.row_digest(*head, "received").alias("received"))
+    found = merkle.build_manifest(documents, [*head, "text"], "doc_id", "source", keep=["received"])
+    return found.select("doc_id", "leaf", "subroot", "root", merkle.proof_digest("proof").alias("proof_sha256"),
+                        merkle.folded_root("received", "proof").alias("folded_root")) \
+        .withColumn("verified", F.col("folded_root") == F.col("root"))
