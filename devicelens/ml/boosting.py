@@ -20,14 +20,16 @@ How the work is laid out on Spark:
   stages x depth aggregations.
 * Scores are columns of the collapsed rows.  They are written to the
   checkpoint folder every few stages; tasks add the trees grown since then.
+* Training sets that collapse to few enough rows for one task need no exchange:
+  each fit is a task of its own, which grows all stages by the same steps.
 """
 
 from __future__ import annotations
 
 import json
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +41,7 @@ from devicelens.session import ensure_checkpoint_dir
 
 EPS = 1e-15
 ROWS_PER_PARTITION = 20_000
+TASK_ROWS = 200_000  # collapsed rows of a training set that one task may hold
 
 
 @dataclass
@@ -183,6 +186,7 @@ class MulticlassBoostedTrees:
     Parameters follow the usual names: ``num_stages`` trees per class,
     ``max_depth``, ``learning_rate`` and ``min_leaf`` (minimum rows in a leaf).
     Features must be numbers without nulls; every distinct value is a possible split.
+    ``features`` names those the trees may use, by default all.
     """
 
     num_stages: int = 100
@@ -191,6 +195,7 @@ class MulticlassBoostedTrees:
     min_leaf: int = 1
     checkpoint_interval: int = 10
     track_loss: bool = False
+    features: tuple[str, ...] | None = None
 
     def fit(self, df: DataFrame, feature_cols: list[str], num_classes: int, label_col: str = "label") -> BoostedTreesModel:
         return fit_together([df], [self], feature_cols, num_classes, label_col)[0][0]
@@ -204,6 +209,7 @@ class _Fit:
     params: MulticlassBoostedTrees
     init: list[float]
     rows: float
+    features: frozenset[int]  # positions that its trees may use
     stages: list[list[Tree]] = field(default_factory=list)
     losses: list[float] = field(default_factory=list)
 
@@ -212,7 +218,7 @@ def fit_together(datasets: Sequence[DataFrame], candidates: Sequence[MulticlassB
                  num_classes: int, label_col: str = "label") -> list[list[BoostedTreesModel]]:
     """Fit every candidate on every training set in shared passes; models by training set, then candidate.
 
-    Candidates may differ in learning rate and leaf size only.  No training set may be empty.
+    Candidates may differ in learning rate, leaf size and features only.  No training set may be empty.
     """
     shared = candidates[0]
     if any((c.num_stages, c.max_depth) != (shared.num_stages, shared.max_depth) for c in candidates):
@@ -232,22 +238,65 @@ def fit_together(datasets: Sequence[DataFrame], candidates: Sequence[MulticlassB
     for d in range(len(datasets)):
         counts = [totals[d][f"w{k}"] for k in range(K)]
         init = [math.log(max(c / sum(counts), EPS)) for c in counts]
-        fits += [_Fit(d, c, init, sum(counts)) for c in candidates]
-    starts = F.array(*[F.array(*[F.lit(v) for v in fits[d * C].init * C]) for d in range(len(datasets))])
-    partitions = -(-sum(t["n"] for t in totals.values()) // ROWS_PER_PARTITION)
-    state = rows.withColumn("s", F.get(starts, F.col("data"))).repartition(partitions).persist()
+        for c in candidates:
+            if unknown := set(c.features or ()) - set(feature_cols):
+                raise ValueError(f"no feature is called {sorted(unknown)}")
+            used = frozenset(i for i, name in enumerate(feature_cols) if c.features is None or name in c.features)
+            fits.append(_Fit(d, c, init, sum(counts), used))
+    if max(t["n"] for t in totals.values()) <= TASK_ROWS:
+        _grow_in_tasks(rows, fits, C, K)
+    else:
+        _grow_by_levels(rows, fits, C, K, sum(t["n"] for t in totals.values()))
+    models = [BoostedTreesModel(feature_cols, f.init, f.stages, f.params.learning_rate, K, f.losses) for f in fits]
+    return [models[d * C:(d + 1) * C] for d in range(len(datasets))]
+
+
+def _grow_in_tasks(rows: DataFrame, fits: list[_Fit], C: int, K: int) -> None:
+    """Grow every fit in a task of its own, with all rows of its training set at hand."""
+    def grow(table: pa.Table) -> pa.Table:
+        number = table["fit"][0].as_py()
+        fit = replace(fits[number], data=0)
+        x, w = (table[c].combine_chunks() for c in "xw")
+        state = pa.RecordBatch.from_arrays(
+            [pa.array(np.zeros(len(table), np.int32)), x, w, _lists(np.tile(fit.init, (len(table), 1)))], names=["data", "x", "w", "s"])
+
+        def splits(growing, level):
+            sums = pa.Table.from_batches(_sums([fit], len(fit.stages), growing, level, K)([state])) \
+                .sort_by([(c, "ascending") for c in ("fit", "f", "node", "v")]).combine_chunks()
+            best = _choose([fit.params.min_leaf], K)(sums.to_batches())
+            return _read_splits([row for batch in best for row in batch.to_pylist()], [fit], K)
+        for stage in range(fit.params.num_stages):
+            _grow_stage(splits, [fit], K)
+            [state] = _advance([fit], stage, K)([state])
+        if fit.params.track_loss:
+            splits([[Tree() for _ in range(K)]], 0)
+        grown = {"trees": [[t.to_json() for t in stage] for stage in fit.stages], "losses": fit.losses}
+        return pa.table({"fit": pa.array([number], pa.int32()), "grown": [json.dumps(grown)]})
+
+    first = F.col("data") * C
+    each = rows.withColumn("fit", F.explode(F.sequence(first, first + C - 1)))
+    spread = each.repartition(4 * len(fits), "fit")  # a fixed number, so that small fits do not end up in one task
+    for row in spread.groupBy("fit").applyInArrow(grow, "fit int, grown string").collect():
+        grown, fit = json.loads(row["grown"]), fits[row["fit"]]
+        fit.stages += [[Tree.from_json(t) for t in stage] for stage in grown["trees"]]
+        fit.losses += grown["losses"]
+
+
+def _grow_by_levels(rows: DataFrame, fits: list[_Fit], C: int, K: int, count: int) -> None:
+    """Grow all fits together, one aggregation over the rows of all tasks for each level."""
+    shared = fits[0].params
+    starts = F.array(*[F.array(*[F.lit(v) for v in fits[d].init * C]) for d in range(0, len(fits), C)])
+    state = rows.withColumn("s", F.get(starts, F.col("data"))).repartition(-(-count // ROWS_PER_PARTITION)).persist()
     written = 0  # stages whose trees the stored scores include
     for stage in range(shared.num_stages):
         if stage - written >= shared.checkpoint_interval:
             newer = state.mapInArrow(_advance(fits, written, K), state.schema).checkpoint().persist()
             state.unpersist()
             state, written = newer, stage
-        _grow_stage(state, fits, written, K)
+        _grow_stage(lambda growing, level: _best_splits(state, fits, written, growing, level, K), fits, K)
     if shared.track_loss:
         _best_splits(state, fits, written, [[Tree() for _ in range(K)] for _ in fits], 0, K)
     state.unpersist()
-    models = [BoostedTreesModel(feature_cols, f.init, f.stages, f.params.learning_rate, K, f.losses) for f in fits]
-    return [models[d * C:(d + 1) * C] for d in range(len(datasets))]
 
 
 def _matrix(batch: pa.RecordBatch, column: str) -> np.ndarray:
@@ -338,6 +387,8 @@ def _sums(fits: list[_Fit], written: int, growing: list[list[Tree]], level: int,
                     live = np.take_along_axis(is_open[fit], ends, axis=1)
                     measures = [live * weight, live * (w - weight * p), live * (weight * p * (1 - p))]
                     for f, (v, place) in enumerate(values):
+                        if f not in fits[fit].features:
+                            continue
                         cell = ((np.arange(K)[:, None] * width + ends) * len(v) + place).ravel()
                         sums = np.stack([np.bincount(cell, m.ravel(), K * width * len(v)) for m in measures])
                         sums = sums.reshape(3 * K, width, len(v))
@@ -408,8 +459,12 @@ def _best_splits(state: DataFrame, fits: list[_Fit], written: int, growing: list
                              "fit int, f int, node int, v double, sums array<double>")
             .repartition("fit", "f", "node").sortWithinPartitions("fit", "f", "node", "v")
             .mapInArrow(_choose([f.params.min_leaf for f in fits], K), "fit int, f int, node int, best array<double>"))
+    return _read_splits(best.collect(), fits, K)
+
+
+def _read_splits(best: Sequence, fits: list[_Fit], K: int) -> dict:
     found = {}
-    for row in sorted(best.collect(), key=lambda r: r["f"]):
+    for row in sorted(best, key=lambda r: r["f"]):
         details = np.asarray(row["best"]).reshape(8, K)
         if row["f"] < 0:
             fits[row["fit"]].losses.append(details[5, 0] / fits[row["fit"]].rows)
@@ -421,8 +476,8 @@ def _best_splits(state: DataFrame, fits: list[_Fit], written: int, growing: list
     return found
 
 
-def _grow_stage(state: DataFrame, fits: list[_Fit], written: int, K: int) -> None:
-    """Grow and append the next tree of every fit and class."""
+def _grow_stage(best_splits: Callable, fits: list[_Fit], K: int) -> None:
+    """Grow and append the next tree of every fit and class; best_splits takes the growing trees and the level."""
     depth = fits[0].params.max_depth
     growing = [[Tree() for _ in range(K)] for _ in fits]
 
@@ -430,7 +485,7 @@ def _grow_stage(state: DataFrame, fits: list[_Fit], written: int, K: int) -> Non
         return (K - 1) / K * r / h if abs(h) > 1e-150 else 0.0
 
     for level in range(depth):
-        found = _best_splits(state, fits, written, growing, level, K)
+        found = best_splits(growing, level)
         for (i, k, end), (f, (gain, threshold, _, lr, lh, tw, tr, th)) in found.items():
             tree, node = growing[i][k], end + 2 ** level - 1
             if gain <= 1e-12 * max(1.0, tr * tr / tw):

@@ -5,9 +5,11 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from devicelens.ml import boosting
 from devicelens.ml.boosting import BoostedTreesModel, MulticlassBoostedTrees, fit_together
 from devicelens.ml.folds import stratified_folds
 from devicelens.ml.linear import OneVsRestLinearSVM
@@ -105,6 +107,23 @@ def test_boosting_fits_grown_together_equal_separate_ones(spark):
             assert np.allclose(model.predict_proba(x), candidate.fit(df, ["x1", "x2"], 3).predict_proba(x), atol=1e-12)
 
 
+def test_boosting_in_tasks_equals_boosting_by_levels(spark, monkeypatch):
+    first, _ = _toy(spark, n=300, seed=5)
+    second, _ = _toy(spark, n=200, seed=6)
+    candidates = [MulticlassBoostedTrees(num_stages=3, learning_rate=0.3, track_loss=True, features=names)
+                  for names in (None, ("x2",))]
+    in_tasks = fit_together([first, second], candidates, ["x1", "x2"], 3)
+    monkeypatch.setattr(boosting, "TASK_ROWS", 10)
+    by_levels = fit_together([first, second], candidates, ["x1", "x2"], 3)
+    x = np.array([[a, b] for a in range(6) for b in range(40)], dtype=float)
+    for a, b in zip(sum(in_tasks, []), sum(by_levels, [])):
+        assert np.allclose(a.predict_proba(x), b.predict_proba(x), atol=1e-12)
+        assert np.allclose(a.train_loss, b.train_loss) and len(a.train_loss) == 4
+    assert in_tasks[0][1].feature_importances.tolist() == [0, 1]
+    with pytest.raises(ValueError, match="x9"):
+        fit_together([first], [MulticlassBoostedTrees(features=("x9",))], ["x1", "x2"], 3)
+
+
 def test_svm_reaches_the_squared_hinge_optimum(spark):
     rng = np.random.default_rng(6)
     x = np.where(rng.random((120, 4)) < 0.4, rng.normal(size=(120, 4)).round(1), 0.0)
