@@ -145,7 +145,7 @@ def logistic_regression_coefficients(spark: SparkSession, root: str) -> DataFram
     data, classes = training_frame(t)
     enc = OneHotBrandModel(model_col=None).fit(data)
     feats = enc.transform(data)
-    model = OneVsRestLogistic(C=1.0, max_iter=1000, tol=1e-12).fit(feats, "features", len(classes))
+    model = OneVsRestLogistic(C=1.0).fit(feats, "features", len(classes))
     brands = [r["value"] for r in enc.brands.table.orderBy("code").collect()]
     coef, icpt = model.coefficients, model.intercepts
     rows = []

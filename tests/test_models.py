@@ -9,10 +9,10 @@ import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from devicelens.ml import boosting
+from devicelens.ml import boosting, linear
 from devicelens.ml.boosting import BoostedTreesModel, MulticlassBoostedTrees, fit_together
 from devicelens.ml.folds import stratified_folds
-from devicelens.ml.linear import OneVsRestLinearSVM
+from devicelens.ml.linear import OneVsRestLinearSVM, OneVsRestLogistic
 from devicelens.ml.metrics import log_loss
 from devicelens.ml.pca import CenteredPCA
 from devicelens.ml.selection import keep_important
@@ -143,3 +143,36 @@ def test_svm_reaches_the_squared_hinge_optimum(spark):
         assert np.allclose(np.append(model.coefficients[k], model.intercepts[k]), w, atol=1e-5)
     margins = np.array([r.margins for r in model.transform(df).collect()])
     assert np.allclose(margins, full @ model.weights)
+
+
+def newton_logistic(x, sign, C):
+    """The optimum of one class against the rest, by dense Newton steps."""
+    full, w = np.hstack([x, np.ones((len(x), 1))]), np.zeros(x.shape[1] + 1)
+    penalty = np.append(np.ones(x.shape[1]), 0.0)
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-full @ w))
+        w -= np.linalg.solve(np.diag(penalty) + C * (full.T * (p * (1 - p))) @ full, penalty * w + C * full.T @ (p - (sign > 0)))
+    return w
+
+
+@pytest.mark.parametrize("task_rows", [linear.TASK_ROWS, 10])
+def test_logistic_fits_of_all_folds_and_penalties_reach_their_optimum(spark, monkeypatch, task_rows):
+    """Once in single tasks, once by passes over the rows of all tasks."""
+    monkeypatch.setattr(linear, "TASK_ROWS", task_rows)
+    rng = np.random.default_rng(7)
+    x = (rng.random((150, 6)) < [0.5, 0.3, 0.3, 0.1, 0.05, 0.0]).astype(float)
+    x[:, 5] = np.arange(150) == 3  # known in one fold only
+    y = ((x[:, 0] + rng.normal(size=150)) > 0.5).astype(int) + (x[:, 1] * (rng.random(150) < 0.5)).astype(int)
+    fold = np.arange(150) % 2
+    rows = [([int(j) for j in np.flatnonzero(r)], int(c), int(f)) for r, c, f in zip(x, y, fold)]
+    df = spark.createDataFrame(rows, "active array<int>, label int, fold int")
+    penalties = [10.0, 0.1]
+    models = OneVsRestLogistic.fit_folds(df, "active", 3, penalties)
+    for train, fitted in zip([fold != 0, fold != 1, fold >= 0], models):
+        for C, model in zip(penalties, fitted):
+            for k in range(3):
+                want = newton_logistic(x[train], np.where(y[train] == k, 1, -1), C)
+                assert np.allclose(model.weights[:, k], want, atol=2e-7)
+    probs = np.array([r.probs for r in models[2][0].transform(df).collect()])
+    p = 1 / (1 + np.exp(-(x @ models[2][0].coefficients.T + models[2][0].intercepts)))
+    assert np.allclose(probs, p / p.sum(axis=1, keepdims=True)) and np.allclose(probs.sum(axis=1), 1, atol=1e-12)
