@@ -25,6 +25,7 @@ from devicelens.ml.metrics import argmax_column, log_loss
 from devicelens.ml.pca import CenteredPCA
 from devicelens.ml.selection import anova_f_long, keep_important, top_k
 from devicelens.ml.tuning import grid_search, out_of_fold, parallel_map
+from devicelens.ml.union import Branch, FeatureUnion
 from devicelens.operators import usage as U
 from devicelens.operators.devices import first_brand_rows, listed_devices
 from devicelens.operators.joins import append_feature_block
@@ -189,7 +190,7 @@ def brand_grid_search(spark: SparkSession, root: str) -> DataFrame:
                                        "fold1_log_loss double, mean_log_loss double, is_best boolean")
 
 
-def _submission(spark, root, scores: DataFrame, classes, out_dir=None, compression=None, now=None) -> DataFrame:
+def write_submission(spark, root, scores: DataFrame, classes, out_dir=None, compression=None, now=None) -> DataFrame:
     t = Tables(spark, root)
     template = t.submission_template(ordered=True)
     cols = [c for c in template.columns if c not in ("device_id", "_ord")]
@@ -203,7 +204,7 @@ def _submission(spark, root, scores: DataFrame, classes, out_dir=None, compressi
     return scores
 
 
-def _template_devices(t: Tables) -> DataFrame:
+def template_devices(t: Tables) -> DataFrame:
     return t.submission_template().select("device_id").join(first_brand_rows(t.phone_brands(ordered=True)),
                                                             "device_id", "left")
 
@@ -214,8 +215,8 @@ def brand_boosting_submission(spark: SparkSession, root: str, out_dir: str | Non
     results, best, model, classes = _brand_search(spark, root)
     print(f"best candidate: learning_rate={best['learning_rate']} min_leaf={best['min_leaf']} "
           f"cv log loss={best['mean']:.6f}")
-    scores = probs_to_columns(model.transform(_template_devices(t)), classes)
-    return _submission(spark, root, scores, classes, out_dir)
+    scores = probs_to_columns(model.transform(template_devices(t)), classes)
+    return write_submission(spark, root, scores, classes, out_dir)
 
 
 def model_save_and_score(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -298,12 +299,12 @@ def stacked_submission(spark: SparkSession, root: str, out_dir: str | None = Non
     combiner = LogisticRegression(featuresCol="x", labelCol="label", family="multinomial", regParam=1.0 / n,
                                   elasticNetParam=0.0, standardization=False, maxIter=500, tol=1e-9).fit(train)
 
-    devices = _template_devices(t)
+    devices = template_devices(t)
     events = U.events_per_device(t.device_events()).withColumnRenamed("events", "event_count")
     devices = append_feature_block(devices, events, "device_id", fill={"event_count": 0})
     test = _stack_features(_family_probs(refits, devices)).select("device_id", array_to_vector("_stack").alias("x"))
     scored = combiner.setProbabilityCol("_p").transform(test).select("device_id", vector_to_array("_p").alias("probs"))
-    return _submission(spark, root, probs_to_columns(scored, classes), classes, out_dir)
+    return write_submission(spark, root, probs_to_columns(scored, classes), classes, out_dir)
 
 
 def feature_branch_submission(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -329,10 +330,10 @@ def feature_branch_submission(spark: SparkSession, root: str, out_dir: str | Non
                          zip(trainings, fit_brand_models(trainings, [booster], K))]
     result = grid_search([{}], lambda _, fold: log_loss(by_fold[fold](data.where(F.col("fold") == fold))))[0]
     print(f"feature branches: cv log loss={result['mean']:.6f}")
-    devices = _template_devices(t)
+    devices = template_devices(t)
     events = U.events_per_device(t.device_events()).withColumnRenamed("events", "event_count")
     devices = append_feature_block(devices, events, "device_id", fill={"event_count": 0})
-    return _submission(spark, root, probs_to_columns(predict(devices), classes), classes, out_dir)
+    return write_submission(spark, root, probs_to_columns(predict(devices), classes), classes, out_dir)
 
 
 def model_feature_selection(spark: SparkSession, root: str) -> DataFrame:
@@ -387,11 +388,12 @@ def svm_forest_submission(spark: SparkSession, root: str, out_dir: str | None =
     alone, vocabularies over all first brand rows) and event count.  The
     branches (brand, model) and (brand) are concatenated with weight 1; a
     one-vs-rest linear SVM and a 10-tree forest each keep the features whose
-    importance is at least their mean, and the concatenated selections feed a
+    importance is at least their mean, and what either keeps feeds a
     normalised one-vs-rest logistic regression fitted once on all train devices.
     The submission is written as gzip-compressed CSV.
     """
-    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.feature import VectorSlicer
+    from pyspark.ml.functions import array_to_vector, vector_to_array
 
     t = Tables(spark, root)
     events = U.events_per_device(t.device_events()).withColumnRenamed("events", "event_count")
@@ -402,20 +404,19 @@ def svm_forest_submission(spark: SparkSession, root: str, out_dir: str | None =
     enc = BrandModelEncoder(combine=False).fit(first)
 
     def features(df):
-        coded = enc.transform(df).fillna(-1, subset=["brand_code", "model_code", "event_count"])
-        return coded.select("*", F.col("brand_code").alias("brand_code_2"))
-
-    branch_cols = ["brand_code", "model_code", "brand_code_2"]
-    train = features(data)
-    va = VectorAssembler(inputCols=branch_cols, outputCol="x_all")
-    svm = OneVsRestLinearSVM(C=1.0).fit(va.transform(train), "x_all", K)
-    rf = RandomForest(num_trees=10).fit(train, branch_cols)
-    keep = [branch_cols[i] for i in keep_important(svm.feature_importances)] + \
-           [branch_cols[i] for i in keep_important(rf.feature_importances)]
-    names = [f"_sel{i}" for i in range(len(keep))]
-    select = lambda df: df.select("*", *[F.col(c).alias(n) for c, n in zip(keep, names)])
-    va_sel = VectorAssembler(inputCols=names, outputCol="x")
-    lr = OneVsRestLogistic(C=1.0).fit(va_sel.transform(select(train)), "x", K)
-    devices = append_feature_block(_template_devices(t), events, "device_id")
-    scored = lr.transform(va_sel.transform(select(features(devices))))
-    return _submission(spark, root, probs_to_columns(scored, classes), classes, out_dir, compression="gzip")
+        return enc.transform(df).fillna(-1, subset=["brand_code", "model_code", "event_count"])
+
+    columns = [*BRAND_FEATURES, "event_count"]
+    branches = FeatureUnion([Branch("phone", tuple(BRAND_FEATURES)), Branch("brand", ("brand_code",))])
+    joined = lambda df: branches.transform(features(df), columns, "x_all").withColumn("x_all", array_to_vector("x_all"))
+    names = [f"x{i}" for i in range(len(branches.columns(columns)))]
+    train = joined(data).checkpoint()
+    svm = OneVsRestLinearSVM(C=1.0).fit(train, "x_all", K)
+    forest = RandomForest(num_trees=10).fit(
+        train.select("label", *[F.get(vector_to_array("x_all"), i).alias(n) for i, n in enumerate(names)]), names)
+    keep = sorted({*keep_important(svm.feature_importances), *keep_important(forest.feature_importances)})
+    chosen = VectorSlicer(inputCol="x_all", outputCol="x", indices=keep)
+    lr = OneVsRestLogistic(C=1.0).fit(chosen.transform(train), "x", K)
+    devices = append_feature_block(template_devices(t), events, "device_id")
+    scored = lr.transform(chosen.transform(joined(devices)))
+    return write_submission(spark, root, probs_to_columns(scored, classes), classes, out_dir, compression="gzip")
