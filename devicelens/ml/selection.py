@@ -46,6 +46,23 @@ def anova_f_long(values: DataFrame, classes: DataFrame, feature_col: str, value_
         feature_col, ((between / (G - 1)) / (F.col("within").cast("double") / (N - G))).alias("f_score"))
 
 
+def anova_f_columns(df: DataFrame, cols: Sequence[str], label_col: str) -> dict[str, float]:
+    """ANOVA F of each numeric column against the class; 0 where a column does not vary at all.
+
+    Per class and column one pass keeps count, mean and squared deviations, one row a class.
+    """
+    groups = df.groupBy(label_col).agg(F.count(F.lit(1)).alias("n"), *[
+        f(c).alias(f"{name}{i}") for i, c in enumerate(cols) for name, f in (("mean", F.avg), ("var", F.var_pop))]).collect()
+    n = np.array([r["n"] for r in groups], float)
+    scores = {}
+    for i, c in enumerate(cols):
+        means, within = np.array([r[f"mean{i}"] for r in groups]), n @ [r[f"var{i}"] for r in groups]
+        between = n @ (means - n @ means / n.sum()) ** 2
+        ratio = np.inf if within == 0 and between > 0 else between / within if within else 0.0
+        scores[c] = float(ratio * (n.sum() - len(n)) / max(len(n) - 1, 1))
+    return scores
+
+
 def top_k(scored: DataFrame, score_col: str, key_col: str, k: int, rank_col: str = "rank") -> DataFrame:
     """The ``k`` highest scores (ties to the smaller key), ranked 1..k."""
     top = scored.orderBy(F.desc(score_col), F.asc(key_col)).limit(k)
