@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, functions as F
 from devicelens.llm.common import cut, running_offset
 
 WORD = r"[^\x20\x09-\x0D]+"
+LEAST_BLOCKS = 100  # a smaller source gets shorter blocks, so that whole blocks come near its target
 
 
 def share_targets(sizes: dict, weights: dict, total: float, most: float = 3.0) -> dict[object, float]:
@@ -86,38 +87,39 @@ def plan_mix(docs: DataFrame, source: str = "source", size: str = "size", order:
     names = sorted(sizes, key=lambda s: (s is None, s or ""))
     weights = {s: cycle[i % len(cycle)] for i, s in enumerate(names)}
     targets = share_targets(sizes, weights, sum(sizes.values()), most)
-    blocks = np.array([-(-sizes[s] // block_words) for s in names], np.int64)
+    lengths = [max(1, min(block_words, sizes[s] // LEAST_BLOCKS)) for s in names]
+    blocks = np.array([-(-sizes[s] // length) for s, length in zip(names, lengths)], np.int64)
     # blocks are equal but for a source's last, so slots follow from the mean size of its blocks
     slots = np.array([round(targets[s] * b / sizes[s]) if sizes[s] else 0 for s, b in zip(names, blocks)], np.int64)
     shards = draw_shards(slots, shard_slots, seed)
     first = np.cumsum(shards, 0) - shards
     shard, which = np.nonzero(shards)
-    drawn = pd.DataFrame({"shard": shard, "which": which, "first": first[shard, which], "count": shards[shard, which]})
+    drawn = pd.DataFrame({"shard": shard, "_which": which, "first": first[shard, which], "count": shards[shard, which]})
 
     def fill(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for _, s, start, count in frame.itertuples(index=False):
                 slot = np.arange(start, start + count)
                 block = permuted(slot % blocks[s], int(blocks[s]), seed + s * 1_009 + slot // blocks[s] * 1_000_003)
-                yield pd.DataFrame({"which": s, "block": block})
+                yield pd.DataFrame({"_which": s, "block": block})
 
-    shape = "shard long, which long, first long, count long"
+    shape = "shard long, _which long, first long, count long"
     frame = spark.createDataFrame(drawn.astype("int64"), shape) if len(drawn) else spark.createDataFrame([], shape)
-    times = frame.repartition(max(1, min(len(drawn), spark.sparkContext.defaultParallelism * 4)), "shard", "which") \
-        .mapInPandas(fill, "which long, block long").groupBy("which", "block").agg(F.count("*").alias("times"))
+    times = frame.repartition(max(1, min(len(drawn), spark.sparkContext.defaultParallelism * 4)), "shard", "_which") \
+        .mapInPandas(fill, "_which long, block long").groupBy("_which", "block").agg(F.count("*").alias("times"))
 
-    facts = spark.createDataFrame([(i, s, sizes[s], float(targets[s])) for i, s in enumerate(names)],
-                                  "which long, _source string, source_size long, target double")
+    facts = spark.createDataFrame([(i, s, sizes[s], float(targets[s]), lengths[i]) for i, s in enumerate(names)],
+                                  "_which long, _source string, source_size long, target double, _length long")
     docs = docs.join(F.broadcast(facts), docs[source].eqNullSafe(facts["_source"])).drop("_source")
-    placed = running_offset(docs.where(F.col(size) > 0).select("_row", "which", size, *order), "which", size,
+    placed = running_offset(docs.where(F.col(size) > 0).select("_row", "_which", "_length", size, *order), "_which", size,
                             [*order, "_row"], "_from")
-    end = F.col("_from") + F.col(size)
+    end, length = F.col("_from") + F.col(size), F.col("_length")
     parts = placed.withColumn("block", F.explode(F.sequence(
-        F.floor(F.col("_from") / block_words), F.floor((end - 1) / block_words))))
-    start = F.greatest(F.col("block") * block_words, "_from")
-    parts = parts.select("_row", "which", "block", (start - F.col("_from")).alias("first_word"),
-                         (F.least((F.col("block") + 1) * block_words, end) - start).alias("words"))
-    return docs.drop("which"), parts.join(times, ["which", "block"]).select("_row", "first_word", "words", "times")
+        F.floor(F.col("_from") / length), F.floor((end - 1) / length))))
+    start = F.greatest(F.col("block") * length, "_from")
+    parts = parts.select("_row", "_which", "block", (start - F.col("_from")).alias("first_word"),
+                         (F.least((F.col("block") + 1) * length, end) - start).alias("words"))
+    return docs.drop("_which", "_length"), parts.join(times, ["_which", "block"]).select("_row", "first_word", "words", "times")
 
 
 def numbered(docs: DataFrame) -> DataFrame:
@@ -128,9 +130,10 @@ def numbered(docs: DataFrame) -> DataFrame:
 def words_taken(docs: DataFrame, text: str = "text", **options) -> DataFrame:
     """The other columns of docs and size, source_size, target and ``taken``, the words that the mix takes.
 
-    Null and empty texts have size 0 and nothing taken; sources without words have target 0.
+    Null and empty texts have size 0 and nothing taken; sources without words have target 0. Columns of docs with the
+    names of these four are replaced.
     """
-    sized = docs.withColumn("size", F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")).drop(text)
+    sized = docs.drop("source_size", "target", "taken").withColumn("size", F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")).drop(text)
     planned, pieces = plan_mix(numbered(sized), **options)
     taken = pieces.groupBy("_row").agg(F.sum(F.col("words") * F.col("times")).alias("taken"))
     return planned.join(taken, "_row", "left").withColumn("taken", F.coalesce("taken", F.lit(0))).drop("_row")
@@ -162,7 +165,8 @@ def mixed_texts(docs: DataFrame, text: str = "text", **options) -> DataFrame:
     """
     columns = docs.columns
     rows = numbered(docs.withColumn("_size", F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")))
-    _, pieces = plan_mix(rows.drop(text), size="_size", **options)
+    needed = {"_row", "_size", options.get("source", "source"), *options.get("order", ("doc_id",))}
+    _, pieces = plan_mix(rows.select(*needed), size="_size", **options)
     plan = pieces.groupBy("_row").agg(F.collect_list(F.struct("first_word", "words", "times")).alias("_plan"))
     made = F.udf(lambda t, p: passes(t, [tuple(x) for x in p]), "array<string>")
     return rows.join(plan, "_row").withColumn("_texts", made(text, "_plan")).drop(text, "_plan", "_row", "_size") \
