@@ -8,7 +8,7 @@ from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, _parse_datatype_string
 from pyspark.sql.window import Window
@@ -32,6 +32,12 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def hash_part(*columns: str) -> Column:
+    """A number from 0 to below 1 for each row, from its hash; fine enough to choose a few of trillions of rows."""
+    million, hashed = F.lit(1_000_000), F.xxhash64(*columns)
+    return (F.pmod(hashed, million) + F.pmod(F.floor(hashed / million), million) / million) / million
+
+
 def map_texts(df: DataFrame, text: str, build: Callable[[], Callable[[list], dict]], added: str,
               drop_text: bool = True) -> DataFrame:
     """Add the columns that a function derives from lists of texts (null stays None).

@@ -106,8 +106,9 @@ def near_duplicate_vectors(vectors: DataFrame, vec_id: str = "vec_id", vector: s
     """The columns of vectors, and n_links, component_id and kept (the id is its component's smallest).
 
     Equal vectors are linked without a search. Vectors that are null, zero or hold null or non-finite
-    components have no links and are their own component.
+    components have no links and are their own component. Columns of vectors with the names of the three are replaced.
     """
+    vectors = vectors.drop("n_links", "component_id", "kept")
     sound = usable(vectors, vector)
     distinct = cut(vectors.where(sound).groupBy(vector).agg(F.count("*").alias("copies"), F.min(vec_id).alias("_first")))
     distinct = distinct.withColumn("node", F.monotonically_increasing_id())

@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 import numpy as np
 from pyspark.sql import DataFrame, functions as F
 
-from devicelens.llm.common import map_texts
+from devicelens.llm.common import hash_part, map_texts
 
 DEPTH = 3
 NOT_LETTERS = re.compile(r"[\W\d_]+")
@@ -132,9 +132,9 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", max_texts: in
     if not sizes:
         return None
     rates = known.sparkSession.createDataFrame(
-        [(name, int(min(1.0, each / n) * 1_000_000)) for name, n in sizes.items()], "_lang string, _rate long")
+        [(name, each / n) for name, n in sizes.items()], "_lang string, _rate double")
     some = known.join(F.broadcast(rates), F.col(lang) == F.col("_lang")) \
-        .where(F.pmod(F.xxhash64(text), F.lit(1_000_000)) < F.col("_rate")).select(lang, text).distinct()
+        .where(hash_part(text) < F.col("_rate")).select(lang, text).distinct()
     texts: dict[str, list[bytes]] = {name: [] for name in sizes}
     for row in some.collect():
         texts[row[0]].append(letters(row[1]))

@@ -168,7 +168,9 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, length: int =
     """Tokenise and pack: one row for each piece, with its sequence and its offset there.
 
     tokenizer is the path of a tokenizer file, by default word_bpe_49k.json in the folder TOKENIZER_DIR.
-    Rows with equal ``order`` are alike to the packing and may swap places.
+    Rows with equal ``order`` are alike to the packing and may swap places. Columns of docs with the names of results
+    are replaced.
     """
+    docs = docs.drop("start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return pack(cut(token_pieces(docs, tokenizer, length, end_id)), length, order)

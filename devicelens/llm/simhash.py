@@ -167,8 +167,9 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     component_id is the smallest id reachable over fingerprints at most max_bits apart; component is the
     smallest fingerprint there and tells groups apart even if ids are null or repeated. Equal fingerprints
     are linked, texts without words too (fingerprint 0). Null text counts as empty. An empty table gives
-    an empty result.
+    an empty result. Columns of docs with the names of the three are replaced.
     """
+    docs = docs.drop("fingerprint", "component_id", "component")
     prints = cut(add_fingerprints(docs, text, shingle_words))
     distinct = cut(prints.groupBy("fingerprint").agg(F.min(doc_id).alias("_first")))
     roots = connected_components(docs.sparkSession, fingerprint_links(distinct, max_bits))

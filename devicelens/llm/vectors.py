@@ -6,6 +6,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
+from devicelens.llm.common import hash_part
+
 
 def usable(vectors: DataFrame, vector: str = "embedding") -> Column:
     """True for vectors that have a direction: no null or non-finite component, not all zero.
@@ -28,8 +30,7 @@ def unit_rows(column: pd.Series) -> np.ndarray:
 
 def sample_rows(vectors: DataFrame, vector: str, at_most: int, count: int) -> np.ndarray:
     """About at_most of the vectors, chosen by their hash, as unit rows on the driver."""
-    share = int(min(1.0, at_most / max(count, 1)) * 1_000_000)
-    rows = vectors.where(F.pmod(F.xxhash64(vector), F.lit(1_000_000)) < share).select(vector) \
+    rows = vectors.where(hash_part(vector) < at_most / max(count, 1)).select(vector) \
         .orderBy(F.xxhash64(vector), vector).limit(at_most).toPandas()
     if not len(rows):
         rows = vectors.select(vector).limit(1).toPandas()

@@ -7,9 +7,10 @@ import re
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
-from devicelens.llm import embedding_dedup, nearest_neighbours, simhash
-from devicelens.llm.common import connected_components
+from devicelens.llm import embedding_dedup, nearest_neighbours, packing, simhash
+from devicelens.llm.common import connected_components, hash_part
 
 
 def components(linked: np.ndarray) -> np.ndarray:
@@ -149,3 +150,27 @@ def test_neighbours_match_brute_force(spark):
     few = nearest_neighbours.nearest_neighbours(vectors.where("vec_id < 3"), vectors.where("vec_id = 0")).collect()
     assert [r["rank"] for r in few] == [1, 2]
     assert nearest_neighbours.nearest_neighbours(vectors.limit(0), vectors.limit(0)).count() == 0
+
+
+def test_small_shares_of_many_rows_are_not_lost(spark):
+    """A few in a hundred million: rates below a millionth still choose rows."""
+    part = spark.range(2_000_000).select(hash_part("id").alias("p"))
+    low, high, mean, few = part.agg(F.min("p"), F.max("p"), F.avg("p"), F.count_if(F.col("p") < 5e-6)).first()
+    assert 0 <= low < 5e-6 and 0.99999 < high < 1 and abs(mean - 0.5) < 0.01 and 1 <= few <= 40
+    fine = part.where(F.col("p") < 1e-4).select((F.col("p") * 1e6 % 1 > 0.5).cast("int").alias("upper"))
+    assert 0.3 < fine.agg(F.avg("upper")).first()[0] < 0.7
+
+
+def test_columns_with_the_names_of_results_are_replaced(spark):
+    docs = spark.createDataFrame([(1, "a b c d", 7, 7, 7, "x"), (2, "a b c d", 7, 7, 7, "x")],
+                                 "doc_id long, text string, component_id long, offset long, component long, sequence_id string")
+    groups = simhash.near_duplicates(docs)
+    assert sorted(groups.columns) == sorted({*docs.columns, "fingerprint"} - {"text"})
+    assert [r["component_id"] for r in groups.collect()] == [1, 1]
+    pieces = packing.pack_documents(docs)
+    assert len(set(pieces.columns)) == len(pieces.columns) and {r["sequence_id"] for r in pieces.collect()} == {0}
+    vectors = spark.createDataFrame([(1, [1.0, 0.0], 9, 9), (2, [1.0, 0.1], 9, 9)],
+                                    "vec_id long, embedding array<double>, n_links long, component_id long")
+    found = embedding_dedup.near_duplicate_vectors(vectors)
+    assert sorted(found.columns) == ["component_id", "embedding", "kept", "n_links", "vec_id"]
+    assert [(r["n_links"], r["component_id"]) for r in found.collect()] == [(1, 1), (1, 1)]
