@@ -359,7 +359,7 @@ def anova_top_features(spark: SparkSession, root: str, k: int = 10) -> DataFrame
     t = Tables(spark, root)
     train = t.train_devices().select("device_id", "grp")
     events = U.event_devices(t.device_events()).join(train.select("device_id"), "device_id", "left_semi")
-    pairs = t.app_events().select("event_id", "app_id").distinct()
+    pairs = t.app_events().select("event_id", "app_id").join(events.select("event_id"), "event_id", "left_semi").distinct()
     labels = U.distinct_app_labels(t.app_labels())
     per_event = pairs.join(labels, "app_id").groupBy("event_id", "label_id").agg(F.count(F.lit(1)).alias("n"))
     values = per_event.join(events, "event_id").groupBy("device_id", "label_id").agg(F.sum("n").alias("x"))
@@ -375,7 +375,8 @@ def usage_pca(spark: SparkSession, root: str) -> DataFrame:
     from devicelens.plans.usage_jobs import app_usage_rollup
 
     t = Tables(spark, root)
-    usage = app_usage_rollup(spark, root)
+    ensure_checkpoint_dir(spark)
+    usage = app_usage_rollup(spark, root).checkpoint()  # read by the fit and by the projection
     train_ids = t.train_devices().select("device_id")
     pca = CenteredPCA().fit(usage.join(train_ids, "device_id", "left_semi"), USAGE_COLS)
     return pca.transform(usage).select("device_id", *pca.output_cols())
