@@ -1,8 +1,9 @@
 """Structured Streaming jobs over device events and app events.
 
 Each job reads a folder where new Parquet files land (in delivery order),
-keeps its progress and operator state in a checkpoint folder, and maintains
-a result table.  Jobs run with ``availableNow`` by default: process what has
+keeps its progress and operator state in a checkpoint folder, and appends the
+rows that a batch changed to a result folder, whose current table
+:func:`devicelens.streaming.folders.read_results` returns.  Jobs run with ``availableNow`` by default: process what has
 landed, then stop; running again resumes from the checkpoint.  Pass another
 trigger to keep them running.
 """
@@ -15,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from devicelens.operators import usage as U
 from devicelens.sources.tables import DECLARED_TYPES
-from devicelens.streaming.keyed_table import KeyedTable
+from devicelens.streaming.folders import append_results, append_rows, newest_results, read_folder
 
 
 def table_schema(name: str) -> str:
@@ -40,16 +41,15 @@ def start_query(df: DataFrame, checkpoint: str, trigger: dict | None, mode: str
 
 def device_event_counts(spark: SparkSession, landing_dir: str, table_path: str, checkpoint: str,
                         trigger: dict | None = None) -> StreamingQuery:
-    """Keep distinct events per device current in a keyed table.
+    """Keep distinct events per device current.
 
     Re-sent copies are dropped by streaming deduplication on event_id, with
     no watermark, so a copy arriving any number of batches later still counts
-    once; the grouped count emits changed devices, which are upserted.
+    once; the grouped count emits the devices that changed.
     """
     events = read_stream(spark, landing_dir, "device_events").select("event_id", "device_id")
     counts = events.dropDuplicates(["event_id"]).groupBy("device_id").agg(F.count(F.lit(1)).alias("events"))
-    table = KeyedTable(spark, table_path, ["device_id"])
-    return start_query(counts, checkpoint, trigger, sink=lambda batch, _: table.upsert(batch))
+    return start_query(counts, checkpoint, trigger, sink=lambda rows, batch: append_results(rows, table_path, batch))
 
 
 def event_dedup(spark: SparkSession, landing_dir: str, table_path: str, checkpoint: str,
@@ -79,62 +79,75 @@ def event_app_counts(spark: SparkSession, landing_dir: str, table_path: str, che
         F.count_if(F.col("tag") == "apps").alias("apps"),
         F.count_if(F.col("tag") == "active").alias("active_apps"),
         F.count_if(F.col("tag") == "installed").alias("installed_apps"))
-    table = KeyedTable(spark, table_path, ["event_id"])
-    return start_query(counts, checkpoint, trigger, sink=lambda batch, _: table.upsert(batch))
+    return start_query(counts, checkpoint, trigger, sink=lambda rows, batch: append_results(rows, table_path, batch))
+
+
+def hourly_audience(spark: SparkSession, landing_dir: str, train_devices: DataFrame, table_path: str, checkpoint: str,
+                    trigger: dict | None = None) -> StreamingQuery:
+    """Distinct events and active devices per UTC hour and demographic class, late events included.
+
+    An event makes two facts of its hour and class: the event happened, and its device was active.  Facts are
+    deduplicated without a watermark, so a late event corrects its hour and a re-sent one changes nothing.
+    Devices without a known class count under a null class; rows without event id or time are left out.
+    """
+    classes = train_devices.groupBy("device_id").agg(F.min("grp").alias("grp"))
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("event_time") / 3600) * 3600).alias("hour")
+    facts = F.explode(F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(column).cast("string").alias("id"))
+                                for kind, column in (("event", "event_id"), ("device", "device_id"))]))
+    counts = (read_stream(spark, landing_dir, "device_events").where("event_id is not null and event_time is not null")
+              .join(classes, "device_id", "left").select(hour, "grp", facts.alias("fact")).select("hour", "grp", "fact.*")
+              .dropDuplicates(["hour", "grp", "kind", "id"]).groupBy("hour", "grp")
+              .agg(F.count_if(F.col("kind") == "event").alias("events"),
+                   F.count_if((F.col("kind") == "device") & F.col("id").isNotNull()).alias("devices")))
+    return start_query(counts, checkpoint, trigger, sink=lambda rows, batch: append_results(rows, table_path, batch))
 
 
 class DeviceUsageState:
     """Incremental device-level app usage from event and app-event increments.
 
-    Three keyed tables hold the state: (event_id, device_id), app pairs
-    ((event_id, app_id) -> any active), and the per-device result.  An
-    increment is merged into the first two idempotently (flags are OR-ed),
-    then every device it touches is computed anew from the stored state.  So
+    Three folders below ``state_dir`` hold the state: the devices of events, the
+    apps of events, and the results.  An increment appends its facts to the first
+    two, then every device it touches is computed anew from all stored facts.  So
     the result equals a full rebuild whatever the order in which event and app
     rows arrive, and a replay after a stop between two writes mends the rest.
     """
 
-    def __init__(self, spark: SparkSession, state_dir: str, app_labels: DataFrame, buckets: int = 16):
-        self.spark = spark
-        self.events = KeyedTable(spark, f"{state_dir}/events", ["event_id", "device_id"], buckets)
-        self.pairs = KeyedTable(spark, f"{state_dir}/pairs", ["event_id", "app_id"], buckets)
-        self.devices = KeyedTable(spark, f"{state_dir}/devices", ["device_id"], buckets)
+    EVENTS = "event_id bigint, device_id string"
+    PAIRS = "event_id bigint, app_id bigint, is_active int"
+    RESULTS = "device_id string, events bigint, app_rows bigint, active_rows bigint, batch bigint"
+
+    def __init__(self, spark: SparkSession, state_dir: str, app_labels: DataFrame):
+        self.spark, self.dir = spark, state_dir
         self.weights = U.app_label_weights(app_labels).select("app_id", "label_rows")
 
-    def apply(self, events: DataFrame | None, app_events: DataFrame | None) -> None:
-        touched = []
-        if events is not None:
-            self.events.upsert(events.select("event_id", "device_id").dropna().distinct())
-            touched.append(events.select("event_id"))
-        if app_events is not None:
-            new = app_events.select("event_id", "app_id", (F.col("is_active") == 1).cast("int").alias("is_active"))
-            old = self.pairs.read_matching(new)
-            merged = new if old is None else new.unionByName(old)
-            self.pairs.upsert(merged.groupBy("event_id", "app_id").agg(F.max("is_active").alias("is_active")))
-            touched.append(app_events.select("event_id"))
-        if touched and self.events.exists():
-            touched = touched[0] if len(touched) == 1 else touched[0].unionByName(touched[1])
-            devices = self.events.read().join(touched, "event_id", "left_semi").select("device_id").distinct()
-            self.devices.upsert(self._recompute(devices))
-
-    def _recompute(self, devices: DataFrame) -> DataFrame:
-        ev = self.events.read().join(devices, "device_id", "left_semi")
-        if not self.pairs.exists():
-            return ev.groupBy("device_id").agg(F.count(F.lit(1)).alias("events"),
-                                               F.lit(0).cast("bigint").alias("app_rows"),
-                                               F.lit(0).cast("bigint").alias("active_rows"))
-        pairs = self.pairs.read().join(ev, "event_id", "left_semi").join(self.weights, "app_id", "left") \
+    def apply(self, events: DataFrame, app_events: DataFrame, batch: int) -> None:
+        """Take in an increment; the numbers of later increments are higher, a replay keeps its number."""
+        pairs = app_events.groupBy("event_id", "app_id").agg(
+            F.coalesce(F.max((F.col("is_active") == 1).cast("int")), F.lit(0)).alias("is_active"))
+        append_rows(events.select("event_id", "device_id").dropna().distinct(), f"{self.dir}/events")
+        append_rows(pairs, f"{self.dir}/pairs")
+        known_events, known_pairs = (read_folder(self.spark, f"{self.dir}/{name}", schema)
+                                     for name, schema in (("events", self.EVENTS), ("pairs", self.PAIRS)))
+        touched = events.select("event_id").unionByName(app_events.select("event_id"))
+        devices = known_events.join(touched, "event_id", "left_semi").select("device_id")
+        append_results(self._usage(known_events.join(devices, "device_id", "left_semi").distinct(), known_pairs),
+                       f"{self.dir}/devices", batch)
+
+    def _usage(self, events: DataFrame, pairs: DataFrame) -> DataFrame:
+        pairs = pairs.join(events, "event_id", "left_semi").groupBy("event_id", "app_id") \
+            .agg(F.max("is_active").alias("is_active")).join(self.weights, "app_id", "left") \
             .select("event_id", F.coalesce("label_rows", F.lit(1)).alias("rows"), "is_active")
         per_event = pairs.groupBy("event_id").agg(
             F.sum("rows").alias("app_rows"),
             F.sum(F.when(F.col("is_active") == 1, F.col("rows")).otherwise(0)).alias("active_rows"))
-        return ev.join(per_event, "event_id", "left").groupBy("device_id").agg(
+        return events.join(per_event, "event_id", "left").groupBy("device_id").agg(
             F.count(F.lit(1)).alias("events"),
             F.coalesce(F.sum("app_rows"), F.lit(0)).cast("bigint").alias("app_rows"),
             F.coalesce(F.sum("active_rows"), F.lit(0)).cast("bigint").alias("active_rows"))
 
     def result(self) -> DataFrame:
-        return self.devices.read().select("device_id", "events", "app_rows", "active_rows")
+        """device_id, events, app_rows and active_rows of every device that reported an event."""
+        return newest_results(read_folder(self.spark, f"{self.dir}/devices", self.RESULTS), ["device_id"])
 
 
 def app_usage(spark: SparkSession, events_dir: str, app_events_dir: str, app_labels: DataFrame,
@@ -152,9 +165,9 @@ def app_usage(spark: SparkSession, events_dir: str, app_events_dir: str, app_lab
         F.lit("app").alias("kind"), "event_id", F.lit(None).cast("string").alias("device_id"), "app_id", "is_active")
     state = DeviceUsageState(spark, state_dir, app_labels)
 
-    def sink(batch: DataFrame, _epoch: int) -> None:
-        batch = batch.persist()
-        state.apply(batch.where(F.col("kind") == "event"), batch.where(F.col("kind") == "app"))
-        batch.unpersist()
+    def sink(rows: DataFrame, batch: int) -> None:
+        rows = rows.persist()
+        state.apply(rows.where(F.col("kind") == "event"), rows.where(F.col("kind") == "app"), batch)
+        rows.unpersist()
 
     return start_query(ev.unionByName(ae), checkpoint, trigger, mode="append", sink=sink)

@@ -8,8 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from devicelens.operators.dedup import keep_first
 from devicelens.sources.tables import ORDER_COL
+from devicelens.streaming.folders import BATCH, append_results, append_rows, newest_results, read_folder
 from devicelens.streaming.jobs import read_stream, start_query
-from devicelens.streaming.keyed_table import KeyedTable
 
 
 class DeviceScores:
@@ -20,36 +20,41 @@ class DeviceScores:
     once.  A device without rows is scored as one of unknown brand without events.
     """
 
-    def __init__(self, spark: SparkSession, state_dir: str, devices: DataFrame, model, buckets: int = 16):
+    BRANDS = "device_id string, phone_brand string, device_model string, batch bigint"
+    EVENTS = "event_id bigint, device_id string"
+    SCORES = "device_id string, probs array<double>, batch bigint"
+
+    def __init__(self, spark: SparkSession, state_dir: str, devices: DataFrame, model):
+        self.spark, self.dir = spark, state_dir
         self.devices, self.model = devices.select("device_id").distinct(), model
-        self.brands = KeyedTable(spark, f"{state_dir}/brands", ["device_id"], buckets)
-        self.events = KeyedTable(spark, f"{state_dir}/events", ["event_id", "device_id"], buckets)
-        self.scores = KeyedTable(spark, f"{state_dir}/scores", ["device_id"], buckets)
 
-    def apply(self, brands: DataFrame, events: DataFrame) -> None:
-        """Take in new rows and score the devices they name anew; a replay changes nothing.
+    def _stored(self, name: str, schema: str) -> DataFrame:
+        return read_folder(self.spark, f"{self.dir}/{name}", schema)
+
+    def apply(self, brands: DataFrame, events: DataFrame, batch: int) -> None:
+        """Take in new rows and score the devices they name anew; a replay, under its old number, changes nothing.
 
         Brand rows carry their delivery order in ``_ord``.
         """
         brands, events = (df.join(self.devices, "device_id", "left_semi") for df in (brands, events))
         first = keep_first(brands, "device_id").select("device_id", "phone_brand", "device_model")
-        known = self.brands.read_matching(first)
-        self.brands.upsert(first if known is None else first.join(known, "device_id", "left_anti"))
-        self.events.upsert(events.select("event_id", "device_id").dropna().distinct())
+        append_results(first, f"{self.dir}/brands", batch)
+        append_rows(events.select("event_id", "device_id").dropna().distinct(), f"{self.dir}/events")
         touched = brands.select("device_id").unionByName(events.select("device_id")).distinct()
-        self._score(touched if self.scores.exists() else self.devices)
+        everyone = self._stored("scores", self.SCORES).where(F.col(BATCH) != batch).isEmpty()
+        append_results(self._score(self.devices if everyone else touched), f"{self.dir}/scores", batch)
+
+    def _score(self, devices: DataFrame) -> DataFrame:
+        brands = keep_first(self._stored("brands", self.BRANDS).join(devices, "device_id", "left_semi"), "device_id",
+                            order_col=BATCH)
+        counts = self._stored("events", self.EVENTS).join(devices, "device_id", "left_semi").distinct() \
+            .groupBy("device_id").agg(F.count(F.lit(1)).alias("event_count"))
+        rows = devices.join(brands, "device_id", "left").join(counts, "device_id", "left").fillna(0, subset=["event_count"])
+        return self.model.transform(rows).select("device_id", F.col("probs").cast("array<double>").alias("probs"))
 
-    def _score(self, devices: DataFrame) -> None:
-        if self.brands.exists():
-            rows = devices.join(self.brands.read(), "device_id", "left")
-        else:
-            rows = devices.select("*", *[F.lit(None).cast("string").alias(c) for c in ("phone_brand", "device_model")])
-        if self.events.exists():
-            counts = self.events.read().groupBy("device_id").agg(F.count(F.lit(1)).alias("event_count"))
-            rows = rows.join(counts, "device_id", "left").fillna(0, subset=["event_count"])
-        else:
-            rows = rows.withColumn("event_count", F.lit(0).cast("bigint"))
-        self.scores.upsert(self.model.transform(rows).select("device_id", "probs"))
+    def result(self) -> DataFrame:
+        """device_id and probs of every device."""
+        return newest_results(self._stored("scores", self.SCORES), ["device_id"])
 
 
 def device_scoring(spark: SparkSession, brands_dir: str, events_dir: str, scores: DeviceScores, checkpoint: str,
@@ -60,9 +65,9 @@ def device_scoring(spark: SparkSession, brands_dir: str, events_dir: str, scores
         F.lit("brand").alias("kind"), "device_id", "phone_brand", "device_model", place.alias(ORDER_COL))
     events = read_stream(spark, events_dir, "device_events").select(F.lit("event").alias("kind"), "device_id", "event_id")
 
-    def sink(batch: DataFrame, _epoch: int) -> None:
-        batch = batch.persist()
-        scores.apply(batch.where(F.col("kind") == "brand"), batch.where(F.col("kind") == "event"))
-        batch.unpersist()
+    def sink(rows: DataFrame, batch: int) -> None:
+        rows = rows.persist()
+        scores.apply(rows.where(F.col("kind") == "brand"), rows.where(F.col("kind") == "event"), batch)
+        rows.unpersist()
 
     return start_query(brands.unionByName(events, allowMissingColumns=True), checkpoint, trigger, mode="append", sink=sink)
