@@ -13,9 +13,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from devicelens.llm.common import cut, running_offset
+from devicelens.llm.common import cut, map_texts, running_offset
 
 WORD = r"[^\x20\x09-\x0D]+"
 LEAST_BLOCKS = 100  # a smaller source gets shorter blocks, so that whole blocks come near its target
@@ -94,7 +95,8 @@ def plan_mix(docs: DataFrame, source: str = "source", size: str = "size", order:
     shards = draw_shards(slots, shard_slots, seed)
     first = np.cumsum(shards, 0) - shards
     shard, which = np.nonzero(shards)
-    drawn = pd.DataFrame({"shard": shard, "_which": which, "first": first[shard, which], "count": shards[shard, which]})
+    # Arrow tables reach the tasks without Python workers of their own
+    drawn = pa.table({"shard": shard, "_which": which, "first": first[shard, which], "count": shards[shard, which]})
 
     def fill(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -103,13 +105,13 @@ def plan_mix(docs: DataFrame, source: str = "source", size: str = "size", order:
                 block = permuted(slot % blocks[s], int(blocks[s]), seed + s * 1_009 + slot // blocks[s] * 1_000_003)
                 yield pd.DataFrame({"_which": s, "block": block})
 
-    shape = "shard long, _which long, first long, count long"
-    frame = spark.createDataFrame(drawn.astype("int64"), shape) if len(drawn) else spark.createDataFrame([], shape)
-    times = frame.repartition(max(1, min(len(drawn), spark.sparkContext.defaultParallelism * 4)), "shard", "_which") \
+    times = spark.createDataFrame(drawn).repartition(max(1, min(len(drawn), spark.sparkContext.defaultParallelism * 4)), "shard", "_which") \
         .mapInPandas(fill, "_which long, block long").groupBy("_which", "block").agg(F.count("*").alias("times"))
 
-    facts = spark.createDataFrame([(i, s, sizes[s], float(targets[s]), lengths[i]) for i, s in enumerate(names)],
-                                  "_which long, _source string, source_size long, target double, _length long")
+    facts = spark.createDataFrame(pa.table({
+        "_which": pa.array(range(len(names)), pa.int64()), "_source": pa.array(names, pa.string()),
+        "source_size": pa.array([sizes[s] for s in names], pa.int64()),
+        "target": pa.array([targets[s] for s in names], pa.float64()), "_length": pa.array(lengths, pa.int64())}))
     docs = docs.join(F.broadcast(facts), docs[source].eqNullSafe(facts["_source"])).drop("_source")
     placed = running_offset(docs.where(F.col(size) > 0).select("_row", "_which", "_length", size, *order), "_which", size,
                             [*order, "_row"], "_from")
@@ -168,6 +170,7 @@ def mixed_texts(docs: DataFrame, text: str = "text", **options) -> DataFrame:
     needed = {"_row", "_size", options.get("source", "source"), *options.get("order", ("doc_id",))}
     _, pieces = plan_mix(rows.select(*needed), size="_size", **options)
     plan = pieces.groupBy("_row").agg(F.collect_list(F.struct("first_word", "words", "times")).alias("_plan"))
-    made = F.udf(lambda t, p: passes(t, [tuple(x) for x in p]), "array<string>")
-    return rows.join(plan, "_row").withColumn("_texts", made(text, "_plan")).drop(text, "_plan", "_row", "_size") \
+    build = lambda: lambda read: {"_texts": [passes(r["text"], [tuple(p.values()) for p in r["plan"]]) for r in read]}
+    both = rows.join(plan, "_row").withColumn("_read", F.struct(F.col(text).alias("text"), F.col("_plan").alias("plan")))
+    return map_texts(both.drop(text, "_plan", "_row", "_size"), "_read", build, "_texts array<string>") \
         .withColumn(text, F.explode("_texts")).select(*columns)
