@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from devicelens.operators import usage as U
 from devicelens.operators.dedup import keep_first
 from devicelens.operators.ranking import dense_codes, rank_within_groups, with_position
 from devicelens.operators.sampling import head_rows, sample_exact
@@ -96,3 +97,21 @@ def test_prediction_csv_round_trip_in_template_order(spark, scratch_dir):
     assert os.path.basename(path) == submission_name(when) == "submission_2026-03-01_09Hr-05Min"
     back = read_predictions(spark, path, template.drop("_ord")).collect()
     assert [tuple(r) for r in back] == [("9", 1 / 3, 2 / 3), ("-3", 0.0, 1.0), ("4", 0.25, 0.75)]
+
+
+def test_app_rows_are_dealt_by_event_before_repeats_are_removed(spark, monkeypatch):
+    """A task's memory must not grow with the rows that a stored table packs into one input task."""
+    monkeypatch.setattr(U, "ROWS_PER_TASK", 50)
+    rows = [(event, app, 1, app % 2) for event in range(500) for app in (1, 2, 2)]
+    stored = spark.createDataFrame(rows, "event_id long, app_id long, is_installed int, is_active int").coalesce(1)
+    for pairs in (U.event_apps(stored), U.app_pairs(stored)):
+        sizes = pairs.rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect()
+        assert sum(sizes) == 1000 and len(sizes) == 30 and max(sizes) < 100
+
+
+def test_labels_of_device_apps_count_events_once_and_keep_null_labels(spark):
+    app_events = spark.createDataFrame([(1, 7), (1, 7), (2, 7), (2, 8), (3, 9), (4, 7)], "event_id long, app_id long")
+    events = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b")], "event_id long, device_id string")
+    labels = spark.createDataFrame([(7, 70), (7, 70), (7, None), (8, 80)], "app_id long, label_id long")
+    got = {tuple(r) for r in U.with_labels(U.device_apps(app_events, events), labels).collect()}
+    assert got == {("a", 7, 2, 70), ("a", 7, 2, None), ("a", 8, 1, 80)}
