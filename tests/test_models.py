@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
@@ -176,3 +177,22 @@ def test_logistic_fits_of_all_folds_and_penalties_reach_their_optimum(spark, mon
     probs = np.array([r.probs for r in models[2][0].transform(df).collect()])
     p = 1 / (1 + np.exp(-(x @ models[2][0].coefficients.T + models[2][0].intercepts)))
     assert np.allclose(probs, p / p.sum(axis=1, keepdims=True)) and np.allclose(probs.sum(axis=1), 1, atol=1e-12)
+
+
+def test_linear_solver_needs_few_passes_when_only_some_rows_show_what_goes_together():
+    rng = np.random.default_rng(3)
+    alone = [[int(j)] for j in rng.integers(0, 80, 4500)]
+    together = [sorted({*range(60), 60 + int(j)} - {int(k)}) for j, k in zip(rng.integers(0, 20, 1500), rng.integers(0, 60, 1500))]
+    at = alone + together
+    inside = (rng.random(len(at)) < 0.3).astype(float)
+    batches = pa.table({"at": pa.array(at, pa.list_(pa.int32())), "x": [[1.0] * len(a) for a in at],
+                        "counts": [[v, 1 - v] for v in inside]}).to_batches()
+    fits, passes = linear._Fits(81, 1, 2, [[0]], [10.0], linear.LogLoss), []
+
+    def sums(what, weights, direction=None):
+        passes.append(what)
+        return fits.sums(batches, what, weights, direction)
+    weights = fits.solve(sums, 50, 1e-7)
+    assert passes.count("bend") <= 40
+    rows = np.array([[j in a for j in range(80)] for a in map(set, at)], float)
+    assert np.allclose(weights[:, 0], newton_logistic(rows, np.where(inside == 1, 1, -1), 10.0), atol=2e-7)
