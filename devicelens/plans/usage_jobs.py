@@ -106,8 +106,7 @@ def device_label_bag(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     devices = listed_devices(t.train_devices(), t.test_devices()).select("device_id")
     events = U.event_devices(t.device_events()).join(devices, "device_id", "left_semi")
-    bag = event_label_bag(spark, root)
-    return bag.join(events, "event_id", "inner").groupBy("device_id", "label_id") \
+    return U.with_labels(U.device_apps(t.app_events(), events), t.app_labels()).groupBy("device_id", "label_id") \
         .agg(F.sum("n").cast("bigint").alias("n"))
 
 
