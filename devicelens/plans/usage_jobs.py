@@ -81,9 +81,7 @@ def app_event_labels(spark: SparkSession, root: str) -> DataFrame:
 def event_label_bag(spark: SparkSession, root: str) -> DataFrame:
     """Per event and label: distinct apps of the event carrying the label."""
     t = Tables(spark, root)
-    pairs = t.app_events().select("event_id", "app_id").distinct()
-    labels = U.distinct_app_labels(t.app_labels())
-    return pairs.join(labels, "app_id", "inner").groupBy("event_id", "label_id") \
+    return U.with_labels(U.event_apps(t.app_events()), t.app_labels()).groupBy("event_id", "label_id") \
         .agg(F.count(F.lit(1)).alias("n"))
 
 
