@@ -14,13 +14,13 @@ QUANTILES = [0.5, 0.9, 0.99, 0.999]
 def approx_distinct_apps_per_device(spark: SparkSession, root: str, rsd: float = 0.02) -> DataFrame:
     """HyperLogLog++ count of distinct apps over each device's events.
 
-    Sketches merge in every task before the shuffle, so a device with
-    thousands of events is summarised, not gathered.
+    Rows are dealt by device first: a sketch takes kilobytes, more than the few
+    rows of most devices, so a task holds only those of its own devices.
     """
     t = Tables(spark, root)
     events = U.event_devices(t.device_events())
-    apps = t.app_events().select("event_id", "app_id")
-    return apps.join(events, "event_id", "inner").groupBy("device_id") \
+    apps = t.app_events().select("event_id", "app_id").join(events, "event_id").select("device_id", "app_id")
+    return apps.repartition(U.tasks_for(t.app_events()), "device_id").groupBy("device_id") \
         .agg(F.approx_count_distinct("app_id", rsd).cast("bigint").alias("approx_apps"))
 
 

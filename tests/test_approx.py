@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from devicelens.operators import usage as U
 from devicelens.plans import approx_jobs, profile_jobs
 
 from compare import duck
@@ -52,3 +53,10 @@ def test_approx_column_distinct_within_five_percent(spark):
             assert r.approx_distinct == exact
         else:
             assert abs(r.approx_distinct - exact) <= 0.05 * exact, (r, exact)
+
+
+def test_sketches_of_devices_are_spread_over_tasks_by_the_number_of_rows(spark, monkeypatch):
+    path = data_root("sf0.01")
+    monkeypatch.setattr(U, "ROWS_PER_TASK", 2_000)
+    rows = spark.read.parquet(f"{path}/app_events.parquet").count()
+    assert approx_jobs.approx_distinct_apps_per_device(spark, path).rdd.getNumPartitions() == rows // 2_000
