@@ -74,6 +74,23 @@ def test_a_stop_between_any_two_writes_loses_nothing(spark, scratch_dir, monkeyp
         assert before <= {f for f in glob.glob(f"{folder}/*/*.parquet")}  # the history is not written anew
 
 
+def test_apps_of_an_event_are_one_row_of_state_on_disk(spark, scratch_dir):
+    base = os.path.join(scratch_dir, "apps")
+    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+    def land(*rows):
+        spark.createDataFrame(rows, AE).write.mode("append").parquet(f"{base}/in")
+        query = jobs.event_app_counts(spark, f"{base}/in", f"{base}/out", f"{base}/progress")
+        query.awaitTermination()
+        [state] = query.recentProgress[0]["stateOperators"]
+        assert state["numRowsUpdated"] == len({r[0] for r in rows}) and any("rocksdb" in m for m in state["customMetrics"])
+        return {tuple(r) for r in read_results(spark, f"{base}/out", ["event_id"]).collect()}
+
+    assert land((1, 7, 1, 0), (1, 8, 1, 1), (2, 7, 0, 0), (1, 7, 1, 0)) == {(1, 2, 1, 2), (2, 1, 0, 0)}
+    assert land((1, 7, 1, 1), (1, 9, 0, 0), (3, 7, 1, 1)) == {(1, 3, 2, 2), (2, 1, 0, 0), (3, 1, 1, 1)}
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == before
+
+
 def test_hours_are_corrected_by_late_events(spark, scratch_dir):
     base = os.path.join(scratch_dir, "hours")
     train = spark.createDataFrame([("1", "F-24"), ("2", "F-24")], "device_id string, grp string")
