@@ -115,3 +115,18 @@ def test_labels_of_device_apps_count_events_once_and_keep_null_labels(spark):
     labels = spark.createDataFrame([(7, 70), (7, 70), (7, None), (8, 80)], "app_id long, label_id long")
     got = {tuple(r) for r in U.with_labels(U.device_apps(app_events, events), labels).collect()}
     assert got == {("a", 7, 2, 70), ("a", 7, 2, None), ("a", 8, 1, 80)}
+
+
+def test_app_weights_come_to_the_events(spark):
+    """However large Spark takes the weights to be, the rows of a hot app stay spread over their events."""
+    apps = spark.range(40).selectExpr("id as event_id", "7L as app_id", "1 as is_installed", "0 as is_active")
+    labels = spark.createDataFrame([(7, 1), (7, 2), (7, 2)], "app_id long, label_id long")
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    try:
+        usage = U.event_usage(apps, labels)
+        assert "SortMergeJoin" not in usage._jdf.queryExecution().executedPlan().toString()
+        assert {r.app_rows for r in usage.collect()} == {2}
+    finally:
+        spark.conf.set(name, before)
