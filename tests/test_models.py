@@ -196,3 +196,26 @@ def test_linear_solver_needs_few_passes_when_only_some_rows_show_what_goes_toget
     assert passes.count("bend") <= 40
     rows = np.array([[j in a for j in range(80)] for a in map(set, at)], float)
     assert np.allclose(weights[:, 0], newton_logistic(rows, np.where(inside == 1, 1, -1), 10.0), atol=2e-7)
+
+
+def test_boosting_of_sorted_rows_finds_the_splits_of_a_pass():
+    """A task that holds all rows sorts them once; ties between features and between values end the same way."""
+    rng = np.random.default_rng(8)
+    brand = rng.integers(0, 9, 600)
+    x = np.unique(np.stack([brand, brand * 10 + rng.integers(0, 10, 600), rng.normal(size=600).round(2)], axis=1), axis=0)
+    w = rng.integers(0, 3, (len(x), 4)).astype(float)
+    w[:, 0] += 1
+    fit = boosting._Fit(0, MulticlassBoostedTrees(min_leaf=5), [0.0] * 4, w.sum(), frozenset({0, 1, 2}))
+    batch = pa.RecordBatch.from_arrays([pa.array(np.zeros(len(x), np.int32)), *map(boosting._lists, (x, w, np.zeros((len(x), 4))))],
+                                       names=["data", "x", "w", "s"])
+    rows = boosting._SortedRows(x, w, fit.features)
+    rows.set_probabilities(np.full((4, len(x)), 0.25))
+
+    def splits(growing, level):
+        sums = pa.Table.from_batches(boosting._sums([fit], 0, growing, level, 4)([batch]))
+        sums = sums.sort_by([(c, "ascending") for c in ("fit", "f", "node", "v")]).combine_chunks()
+        found = boosting._read_splits([r for b in boosting._choose([5], 4)(sums.to_batches()) for r in b.to_pylist()], [fit], 4)
+        assert found == rows.best_splits(growing[0], level, 5)
+        return found
+    boosting._grow_stage(splits, [fit], 4)
+    assert any(len(tree.splits) > 3 for tree in fit.stages[0])
