@@ -108,6 +108,7 @@ def test_hours_are_corrected_by_late_events(spark, scratch_dir):
         {(5, "F-24"): (2, 1), (5, None): (1, 1)}
     assert land((1, "1", at(5, 59)), (5, "2", at(5, 30)), (6, None, at(5, 3)), (7, "2", at(6, 0))) == \
         {(5, "F-24"): (3, 2), (5, None): (2, 1), (6, "F-24"): (1, 1)}
+    assert not os.path.exists(f"{base}/progress/state")  # known events are a table, not state asked for each event
 
 
 def test_increments_resume_and_pick_up_new_files(spark, scratch_dir):
