@@ -46,6 +46,19 @@ def test_device_usage_any_arrival_order(spark, scratch_dir):
     assert got == [("1", 2, 4, 4), ("2", 1, 0, 0), ("5", 1, 2, 0)]
 
 
+def test_an_increment_counts_only_the_events_it_names(spark, scratch_dir):
+    labels = spark.createDataFrame([(100, 7), (100, 8)], "app_id long, label_id long")
+    folder = os.path.join(scratch_dir, "increments")
+    state = DeviceUsageState(spark, folder, labels)
+    state.apply(spark.createDataFrame([(10, "1"), (11, "1"), (12, "2")], EV),
+                spark.createDataFrame([(10, 100, 1, 1), (11, 100, 1, 0), (12, 101, 1, 1)], AE), 0)
+    state.apply(spark.createDataFrame([], EV), spark.createDataFrame([(11, 101, 1, 1), (13, None, 1, 1)], AE), 1)
+    counts = spark.read.parquet(f"{folder}/counts").where("batch = 1").groupBy("event_id").max("app_rows", "active_rows")
+    assert sorted(map(tuple, counts.collect())) == [(11, 3, 1), (13, 1, 1)]
+    results = spark.read.parquet(f"{folder}/devices").where("batch = 1").drop("batch")
+    assert [tuple(r) for r in results.collect()] == [("1", 2, 5, 3)]
+
+
 def test_a_stop_between_any_two_writes_loses_nothing(spark, scratch_dir, monkeypatch):
     labels = spark.createDataFrame([(100, 7), (100, 8)], "app_id long, label_id long")
     events = spark.createDataFrame([(10, "1"), (11, "2")], EV)
