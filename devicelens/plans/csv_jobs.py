@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from devicelens.sources.csv_tables import read_csv_typed
-from devicelens.sources.tables import ORDER_COL, TABLE_NAMES, table_path
+from devicelens.sources.tables import TABLE_NAMES, table_path, write_in_file_order
 
 
 def describe_columns(df: DataFrame, table_name: str) -> DataFrame:
@@ -29,6 +29,6 @@ def import_csv_tables(spark: SparkSession, csv_root: str, out_dir: str, names: l
     reports = []
     for name in names:
         typed = read_csv_typed(spark, f"{csv_root}/{name}.csv")
-        typed.orderBy(ORDER_COL).drop(ORDER_COL).write.parquet(table_path(out_dir, name))
+        write_in_file_order(typed, lambda rows: rows.write.parquet(table_path(out_dir, name)))
         reports.append(describe_columns(spark.read.parquet(table_path(out_dir, name)), name))
     return reduce(DataFrame.unionByName, reports)

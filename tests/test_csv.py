@@ -6,6 +6,7 @@ import uuid
 
 from devicelens.plans.csv_jobs import import_csv_tables
 from devicelens.sources.csv_tables import FORMAT
+from devicelens.sources.tables import with_file_order, write_in_file_order
 
 # Made up for the test: ids, names and notes with everything that CSV readers tend to change.
 ROWS = [("-1234567890123456789", "小米", " outer ", "1", "0.5", "2016-05-01 00:00:00.000001", "007", None, "31"),
@@ -36,3 +37,20 @@ def test_import_keeps_values_order_and_types(spark, scratch_dir):
     assert report["mixed", "nothing"].characters == 0 and report["mixed", "whole"].characters is None
     assert [r[0] for r in spark.read.parquet(f"{root}/out/single.parquet").collect()] == [r[0] for r in ROWS]
     assert report["empty", "note"].rows == 0
+
+
+def test_delivery_order_is_kept_by_moving_blocks(spark, scratch_dir):
+    path = f"{scratch_dir}/{uuid.uuid4().hex}"
+    # Files of uneven sizes, which a scan reads in another order than that of their names.
+    numbers = spark.range(60_000, numPartitions=1).selectExpr("id", "if(id % 7 = 0, null, string(id)) as `a.b`", "timestamp_micros(id) as at")
+    for part, (start, end) in enumerate([(0, 100), (100, 45_000), (45_000, 45_010), (45_010, 60_000)]):
+        numbers.where(f"id >= {start} and id < {end}").write.parquet(f"{path}/part={part}")
+    stored = with_file_order(spark.read.parquet(path).drop("part"))
+    plans = []
+
+    def check(ordered):
+        assert ordered.dtypes == numbers.dtypes and ordered.collect() == numbers.collect()
+        plans.append(ordered._jdf.queryExecution().executedPlan().toString())
+
+    write_in_file_order(stored, check)
+    assert "MapInArrow" in plans[0].split("Exchange rangepartitioning")[1]  # rows are packed before they move
