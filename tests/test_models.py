@@ -219,3 +219,15 @@ def test_boosting_of_sorted_rows_finds_the_splits_of_a_pass():
         return found
     boosting._grow_stage(splits, [fit], 4)
     assert any(len(tree.splits) > 3 for tree in fit.stages[0])
+
+
+def test_rows_counted_by_value_give_the_sums_of_sorted_rows():
+    rng = np.random.default_rng(3)
+    n, width, V = 3_000, 4, 40
+    rows = boosting._SortedRows(rng.integers(0, V, (n, 1)).astype(float), rng.integers(1, 9, (n, 2)).astype(float), frozenset([0]))
+    rows.set_probabilities(rng.random((2, n)))
+    order, place, values = rows.sorted[0]
+    ends = np.sort(rng.integers(0, width + 1, n))[rng.permutation(n)].astype(np.uint16)  # the last number stands for closed nodes
+    same = (1, ends, (ends < width).sum(), order, place, width, len(values))
+    for counted, by_order in zip(rows._counted_sums(*same), rows._sorted_sums(*same), strict=True):
+        assert counted.tolist() == by_order.tolist()  # to the last digit, so that ties fall alike
